@@ -7,7 +7,7 @@ whose newest value is a strict int. ``age`` and ``other:Age`` never count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linework.functions import fail_unless, strict_int
@@ -17,8 +17,11 @@ INFO = "info"
 AGE = "Age"
 
 
-def _ascii_lower(c):
-    return F.translate(c, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+def is_name_qualifier(qualifier: Column | str) -> Column:
+    """True for a qualifier equal to ``name`` ignoring ASCII case."""
+    q = F.col(qualifier) if isinstance(qualifier, str) else qualifier
+    folded = F.translate(q, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return folded == "name"
 
 
 def student_rows(cells: DataFrame, family: str = INFO) -> DataFrame:
@@ -30,7 +33,7 @@ def student_rows(cells: DataFrame, family: str = INFO) -> DataFrame:
     makes the pivot one aggregate by row key, with partial aggregation before the
     shuffle; case variants of a qualifier never collide as pivoted columns would.
     """
-    is_name = _ascii_lower(F.col("qualifier")) == "name"
+    is_name = is_name_qualifier("qualifier")
     is_age = F.col("qualifier") == AGE
     age = F.max(F.when(is_age, F.struct("ts", "value"))).alias("_age")
     return (
