@@ -8,17 +8,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# HyperLogLog++ relative standard deviation: 0.5%, so a 2% bound is four deviations.
-DISTINCT_RSD = 0.005
+# log2 of the HyperLogLog sketch size: 65,536 slots, a relative standard error of about
+# 0.4%, so a 2% bound is five standard errors. A sketch stays under 64 KiB.
+DISTINCT_LG_K = 16
 
 # Percentile sketch accuracy: rank error at most N / 10,000.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct(df: DataFrame, column: Column | str, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """One row ``(approx_distinct)``: the estimated number of distinct non-NULL values."""
+def approx_distinct(df: DataFrame, column: Column | str, lg_k: int = DISTINCT_LG_K) -> DataFrame:
+    """One row ``(approx_distinct)``: the estimated number of distinct non-NULL values.
+
+    Each task builds a HyperLogLog sketch of its rows; the sketches are merged, so the
+    estimate does not depend on row order or on how rows are split.
+    """
     c = F.col(column) if isinstance(column, str) else column
-    return df.agg(F.approx_count_distinct(c, rsd).cast("double").alias("approx_distinct"))
+    sketch = F.hll_sketch_agg(c, lg_k)
+    return df.agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_distinct"))
 
 
 def frequent_items(
