@@ -30,8 +30,7 @@ def tokens(line: Column | str) -> Column:
 
     NULL for a NULL line; an empty array for an empty or blank line.
     """
-    parts = F.split(_col(line), SEPARATOR_PATTERN)
-    return F.filter(parts, lambda t: t != F.lit(""))
+    return F.array_remove(F.split(_col(line), SEPARATOR_PATTERN), "")
 
 
 def identifiers(line: Column | str) -> Column:
