@@ -74,6 +74,16 @@ def _start(writer, checkpoint: str, available_now: bool, interval: str | None):
     return writer.start()
 
 
+def _ensure_output(stream: DataFrame, location: str, partition_by: Sequence[str] = ()) -> None:
+    """Create ``location`` as an empty Parquet table of the stream's schema unless it
+    exists, so that readers work before the first micro-batch has committed."""
+    spark = stream.sparkSession
+    empty = spark.createDataFrame([], stream.schema).write.mode("ignore")
+    if partition_by:
+        empty = empty.partitionBy(*partition_by)
+    empty.parquet(location)
+
+
 def _versioned_sink(output: str):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
@@ -103,6 +113,7 @@ def start_word_count(
     counts = textops.tokenize(lines, keep=()).groupBy("word").agg(
         F.count(F.lit(1)).alias("n")
     )
+    _ensure_output(counts, f"{output}/batch_id=-1")
     writer = counts.writeStream.outputMode("update").foreachBatch(_versioned_sink(output))
     return _start(writer, checkpoint, available_now, interval)
 
@@ -130,11 +141,12 @@ def start_score_average(
         F.sum(F.col("score").cast("decimal(38,0)")).alias("total"),
         F.count(F.lit(1)).alias("n"),
     )
+    _ensure_output(totals, f"{output}/batch_id=-1")
     writer = totals.writeStream.outputMode("update").foreachBatch(_versioned_sink(output))
     main = _start(writer, f"{checkpoint}/totals", available_now, interval)
-    bad = parse.validate_score_lines(lines).writeStream.format("parquet").outputMode(
-        "append"
-    )
+    malformed = parse.validate_score_lines(lines)
+    _ensure_output(malformed, quarantine)
+    bad = malformed.writeStream.format("parquet").outputMode("append")
     side = _start(
         bad.option("path", quarantine), f"{checkpoint}/quarantine", available_now, interval
     )
@@ -163,13 +175,14 @@ def start_dedup(
     first arrives. Every line seen stays in the state, so a repeat arriving any time
     later is still dropped."""
     distinct = lines.where(F.col("line").isNotNull()).select("line").dropDuplicates(["line"])
+    _ensure_output(distinct, output)
     writer = distinct.writeStream.format("parquet").outputMode("append").option("path", output)
     return _start(writer, checkpoint, available_now, interval)
 
 
 def read_dedup(spark: SparkSession, output: str) -> DataFrame:
     """``(line)``: the lines appended so far."""
-    return spark.read.parquet(output).select("line")
+    return spark.read.schema("line STRING").parquet(output)
 
 
 # -- inverted index ----------------------------------------------------------------------
@@ -186,6 +199,7 @@ def start_inverted_index(
     document may arrive in any batch."""
     docs = lines.select(file_name("path").alias("doc"), "line")
     tf = textops.term_frequency(docs)
+    _ensure_output(tf, f"{output}/batch_id=-1")
     writer = tf.writeStream.outputMode("update").foreachBatch(_versioned_sink(output))
     return _start(writer, checkpoint, available_now, interval)
 
@@ -216,10 +230,18 @@ def start_identifier_count(
         cells = to_cells(batch, "identifier", COUNT_FAMILY, {COUNT_QUALIFIER: "n"}, batch_id)
         put_cells(cells, table)
 
+    _ensure_cell_table(lines.sparkSession, table)
     writer = counts.writeStream.outputMode("update").foreachBatch(write_batch)
     return _start(writer, checkpoint, available_now, interval)
 
 
+def _ensure_cell_table(spark: SparkSession, table: str) -> None:
+    empty = spark.createDataFrame([], CELL_STREAM_SCHEMA)
+    empty.select("row_key", "qualifier", "ts", "value", "family").write.mode(
+        "ignore"
+    ).partitionBy("family").parquet(table)
+
+
 def read_identifier_count(spark: SparkSession, table: str) -> DataFrame:
     """``(row_key, family, qualifier, value)``: the newest count cell of each identifier."""
     return snapshot(read_cell_table(spark, table)).select(
@@ -303,6 +325,10 @@ def start_table_average(
             F.coalesce(F.sum("d_count"), F.lit(0)).alias("d_count"),
         )
         delta.write.mode("overwrite").parquet(f"{totals}/batch_id={batch_id}")
+        # Read the one-row delta back rather than evaluating the batch a second time.
+        written = spark.read.parquet(f"{totals}/batch_id={batch_id}").first()
+        if batch_id > 0 and written["d_sum"] == 0 and written["d_count"] == 0:
+            return
         running = spark.read.parquet(totals).agg(
             F.sum(F.col("d_sum").cast("decimal(38,0)")).alias("total"),
             F.sum("d_count").alias("n"),
@@ -316,6 +342,7 @@ def start_table_average(
         )
         replace_table(result, table)
 
+    _ensure_cell_table(cells.sparkSession, table)
     writer = changes.writeStream.outputMode("append").foreachBatch(write_batch)
     return _start(writer, checkpoint, available_now, interval)
 

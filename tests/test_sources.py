@@ -105,3 +105,19 @@ def test_single_sorted_file(spark, workdir):
     assert len(files) == 1
     texts = [r.text for r in read_numbered_text(spark, out).orderBy("pos").collect()]
     assert texts == sorted(str(i) for i in range(3000))
+
+
+def test_numbered_read_back_with_split_files(spark, workdir):
+    out = f"{workdir}/big"
+    df = spark.range(0, 60_000).select(F.format_string("line-%07d-padding-padding", "id").alias("k"))
+    write_single_sorted_file(df.repartition(5), out, "k", ["k"])
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        numbered = read_numbered_text(spark, out)
+        assert spark.read.text(out).rdd.getNumPartitions() > 10
+        rows = numbered.orderBy("pos").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert [r.pos for r in rows] == list(range(1, 60_001))
+    assert [r.text for r in rows] == [f"line-{i:07d}-padding-padding" for i in range(60_000)]

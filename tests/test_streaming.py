@@ -49,7 +49,7 @@ def test_word_count_stream_restarts(spark, sf001, workdir):
     _run_twice(spark, sf001, "corpus_lines", workdir,
                lambda s: jobs.start_word_count(s, out, ck, available_now=True))
     assert_same(jobs.read_word_count(spark, out), duck_for(sf001), corpus.WORD_COUNT_SQL)
-    batches = [n for n in os.listdir(out) if n.startswith("batch_id=")]
+    batches = [n for n in os.listdir(out) if n.startswith("batch_id=") and n != "batch_id=-1"]
     assert len(batches) == PARTS
 
 
@@ -112,3 +112,14 @@ def test_table_average_stream_removes_and_rewrites_cell(spark, workdir):
         jobs.start_table_average(stream, table, totals, ck, available_now=True).awaitTermination()
         got = [r.value for r in jobs.read_table_average(spark, table).collect()] if os.path.exists(table) else []
         assert got == want, f"step {i}"
+
+
+def test_readers_work_before_the_first_batch(spark, workdir):
+    source = f"{workdir}/src"
+    os.makedirs(source)
+    stream = jobs.read_stream(spark, source)
+    out, ck = f"{workdir}/out", f"{workdir}/ck"
+    jobs.start_word_count(stream, out, ck, available_now=True).awaitTermination()
+    assert jobs.read_word_count(spark, out).count() == 0
+    jobs.start_dedup(stream, f"{workdir}/d", f"{workdir}/dck", available_now=True).awaitTermination()
+    assert jobs.read_dedup(spark, f"{workdir}/d").count() == 0
