@@ -7,18 +7,23 @@ that ``parse_*`` drops. ``on_error`` is ``"drop"`` (malformed lines yield nothin
 
 Tokens are maximal runs of characters other than space, tab, LF, CR and form feed.
 A strict int is an optional sign and ASCII digits, in the 32-bit range.
+
+A line's tokens are computed once, in a projection, and rows are emitted by a generator
+(``inline`` of a zero- or one-element array). A plain ``where`` on the validity would be
+pushed below that projection, and the tokenizer inlined into every use in it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linework.functions import fail_unless, is_strict_int, strict_int, tokens
 
 ON_ERROR = ("drop", "fail")
+TOKENS = "_t"
 
 
 def _keep(df: DataFrame, keep: Sequence[str] | None, line: str) -> list[str]:
@@ -27,28 +32,41 @@ def _keep(df: DataFrame, keep: Sequence[str] | None, line: str) -> list[str]:
     return list(keep)
 
 
-def _apply(df: DataFrame, ok: str, on_error: str, line: str, what: str) -> DataFrame:
+def _with_tokens(df: DataFrame, line: str) -> DataFrame:
+    return df.select(*df.columns, tokens(line).alias(TOKENS))
+
+
+def _accept(ok: Column, on_error: str, line: str, what: str) -> Column:
     if on_error == "drop":
-        return df.where(F.col(ok))
+        return ok
     if on_error == "fail":
         message = F.concat(
             F.lit(f"malformed {what}: "), F.coalesce(F.col(line), F.lit("NULL"))
         )
-        return df.where(fail_unless(F.col(ok), message))
+        return fail_unless(ok, message)
     raise ValueError(f"on_error must be one of {ON_ERROR}, not {on_error!r}")
 
 
+def _emit(df: DataFrame, condition: Column, rows: Column) -> DataFrame:
+    """One output row per element of ``rows`` where ``condition`` holds, none elsewhere."""
+    return df.select(F.inline(F.when(condition, rows)))
+
+
+def _malformed(df: DataFrame, columns: Sequence[str], bad: Column) -> DataFrame:
+    return _emit(df, bad, F.array(F.struct(*columns)))
+
+
+def _nonblank() -> Column:
+    return F.coalesce(F.size(TOKENS) > 0, F.lit(False))
+
+
 # -- name/score pairs ---------------------------------------------------------------
 
 
-def _classify_scores(df: DataFrame, line: str) -> DataFrame:
-    t = tokens(line)
-    with_tokens = df.withColumn("_t", t)
-    scores = F.filter(F.col("_t"), lambda x, i: i % 2 == 1)
-    ok = F.coalesce(
-        (F.size("_t") % 2 == 0) & F.forall(scores, is_strict_int), F.lit(True)
-    )
-    return with_tokens.withColumn("_ok", ok)
+def _scores_ok() -> Column:
+    t = F.col(TOKENS)
+    scores = F.filter(t, lambda x, i: i % 2 == 1)
+    return F.coalesce((F.size(t) % 2 == 0) & F.forall(scores, is_strict_int), F.lit(True))
 
 
 def parse_scores(
@@ -63,28 +81,35 @@ def parse_scores(
     int; a malformed line yields no pair at all. Blank and NULL lines yield nothing.
     """
     kept = _keep(df, keep, line)
-    classified = _apply(_classify_scores(df, line), "_ok", on_error, line, "score line")
-    names = F.filter(F.col("_t"), lambda x, i: i % 2 == 0)
-    scores = F.transform(F.filter(F.col("_t"), lambda x, i: i % 2 == 1), strict_int)
+    t = F.col(TOKENS)
+    names = F.filter(t, lambda x, i: i % 2 == 0)
+    scores = F.transform(F.filter(t, lambda x, i: i % 2 == 1), strict_int)
     pairs = F.zip_with(
-        names, scores, lambda n, s: F.struct(n.alias("name"), s.alias("score"))
+        names,
+        scores,
+        lambda n, s: F.struct(*[F.col(k) for k in kept], n.alias("name"), s.alias("score")),
     )
-    return classified.select(*kept, F.inline(pairs))
+    ok = _accept(_scores_ok(), on_error, line, "score line")
+    return _emit(_with_tokens(df, line), ok, pairs)
 
 
 def validate_score_lines(df: DataFrame, line: str = "line") -> DataFrame:
     """Malformed score lines, with all their columns unchanged."""
-    return _classify_scores(df, line).where(~F.col("_ok")).select(*df.columns)
+    return _malformed(_with_tokens(df, line), df.columns, ~_scores_ok())
 
 
 # -- one int per line ---------------------------------------------------------------
 
+_VALUE = "_v"
+
 
-def _classify_ints(df: DataFrame, line: str) -> DataFrame:
+def _with_value(df: DataFrame, line: str) -> DataFrame:
+    return df.select(*df.columns, strict_int(line).alias(_VALUE))
+
+
+def _ints_ok(line: str) -> Column:
     c = F.col(line)
-    return df.withColumn("_v", strict_int(c)).withColumn(
-        "_ok", c.isNull() | (c == "") | F.col("_v").isNotNull()
-    )
+    return c.isNull() | (c == "") | F.col(_VALUE).isNotNull()
 
 
 def parse_ints(
@@ -99,30 +124,29 @@ def parse_ints(
     a line malformed, as do decimals, exponents, hex and non-ASCII digits.
     """
     kept = _keep(df, keep, line)
-    classified = _apply(_classify_ints(df, line), "_ok", on_error, line, "int line")
-    return classified.where(F.col("_v").isNotNull()).select(
-        *kept, F.col("_v").alias("value")
-    )
+    ok = _accept(_ints_ok(line), on_error, line, "int line")
+    row = F.struct(*[F.col(k) for k in kept], F.col(_VALUE).alias("value"))
+    return _emit(_with_value(df, line), ok & F.col(_VALUE).isNotNull(), F.array(row))
 
 
 def validate_number_lines(df: DataFrame, line: str = "line") -> DataFrame:
     """Lines that are neither NULL, empty nor a strict int, with all their columns."""
-    return _classify_ints(df, line).where(~F.col("_ok")).select(*df.columns)
+    return _malformed(_with_value(df, line), df.columns, ~_ints_ok(line))
 
 
 # -- the first pair of a line -------------------------------------------------------
 
 
-def _classify_first_pair(df: DataFrame, line: str) -> DataFrame:
-    t = df.withColumn("_t", tokens(line))
-    first = strict_int(F.get(F.col("_t"), 0))
-    second = F.when(F.size("_t") >= 2, strict_int(F.get(F.col("_t"), 1))).otherwise(
-        F.lit(0)
-    )
-    parsed = t.withColumn("_first", first).withColumn("_second", second)
-    nonblank = F.coalesce(F.size("_t") > 0, F.lit(False))
-    ok = ~nonblank | (F.col("_first").isNotNull() & F.col("_second").isNotNull())
-    return parsed.withColumn("_ok", ok).withColumn("_row", nonblank)
+def _first_pair() -> tuple[Column, Column]:
+    t = F.col(TOKENS)
+    first = strict_int(F.get(t, 0))
+    second = F.when(F.size(t) >= 2, strict_int(F.get(t, 1))).otherwise(F.lit(0))
+    return first, second
+
+
+def _first_pair_ok() -> Column:
+    first, second = _first_pair()
+    return ~_nonblank() | (first.isNotNull() & second.isNotNull())
 
 
 def parse_first_pair(
@@ -137,27 +161,24 @@ def parse_first_pair(
     hold; the first two must be strict ints.
     """
     kept = _keep(df, keep, line)
-    classified = _apply(
-        _classify_first_pair(df, line), "_ok", on_error, line, "pair line"
-    )
-    return classified.where(F.col("_row")).select(
-        *kept, F.col("_first").alias("first"), F.col("_second").alias("second")
-    )
+    first, second = _first_pair()
+    ok = _accept(_first_pair_ok(), on_error, line, "pair line")
+    row = F.struct(*[F.col(k) for k in kept], first.alias("first"), second.alias("second"))
+    return _emit(_with_tokens(df, line), ok & _nonblank(), F.array(row))
 
 
 def validate_first_pairs(df: DataFrame, line: str = "line") -> DataFrame:
     """Non-blank lines whose first or second token is not a strict int."""
-    return _classify_first_pair(df, line).where(~F.col("_ok")).select(*df.columns)
+    return _malformed(_with_tokens(df, line), df.columns, ~_first_pair_ok())
 
 
 # -- the last pair of a line --------------------------------------------------------
 
 
-def _classify_last_pair(df: DataFrame, line: str) -> DataFrame:
-    t = df.withColumn("_t", tokens(line))
-    nonblank = F.coalesce(F.size("_t") > 0, F.lit(False))
-    all_ints = (F.size("_t") % 2 == 0) & F.forall(F.col("_t"), is_strict_int)
-    return t.withColumn("_ok", ~nonblank | all_ints).withColumn("_row", nonblank)
+def _last_pair_ok() -> Column:
+    t = F.col(TOKENS)
+    all_ints = (F.size(t) % 2 == 0) & F.forall(t, is_strict_int)
+    return ~_nonblank() | all_ints
 
 
 def parse_last_pair(
@@ -172,16 +193,14 @@ def parse_last_pair(
     only its last pair counts. Blank lines are skipped.
     """
     kept = _keep(df, keep, line)
-    classified = _apply(
-        _classify_last_pair(df, line), "_ok", on_error, line, "pair line"
-    )
-    return classified.where(F.col("_row")).select(
-        *kept,
-        strict_int(F.try_element_at(F.col("_t"), F.lit(-2))).alias("first"),
-        strict_int(F.try_element_at(F.col("_t"), F.lit(-1))).alias("second"),
-    )
+    t = F.col(TOKENS)
+    first = strict_int(F.try_element_at(t, F.lit(-2)))
+    second = strict_int(F.try_element_at(t, F.lit(-1)))
+    ok = _accept(_last_pair_ok(), on_error, line, "pair line")
+    row = F.struct(*[F.col(k) for k in kept], first.alias("first"), second.alias("second"))
+    return _emit(_with_tokens(df, line), ok & _nonblank(), F.array(row))
 
 
 def validate_last_pairs(df: DataFrame, line: str = "line") -> DataFrame:
     """Non-blank lines that are not an even-length list of strict ints."""
-    return _classify_last_pair(df, line).where(~F.col("_ok")).select(*df.columns)
+    return _malformed(_with_tokens(df, line), df.columns, ~_last_pair_ok())
