@@ -257,32 +257,6 @@ _STUDENT_STATE_SCHEMA = (
 )
 
 
-def _student_changes(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Fold one student's new cell versions into its state and emit the change of its
-    contribution (age and 1 when it qualifies, else nothing) to the global sums."""
-    if state.exists:
-        has_name, age_ts, age_text, age, c_sum, c_count = state.get
-    else:
-        has_name, age_ts, age_text, age, c_sum, c_count = False, None, None, None, 0, 0
-    for pdf in batches:
-        if pdf["is_name"].any():
-            has_name = True
-        ages = pdf[~pdf["is_name"]]
-        for ts, text, parsed in zip(ages["ts"], ages["value"], ages["age"]):
-            if age_ts is None or (ts, text) > (age_ts, age_text):
-                age_ts, age_text = int(ts), text
-                age = None if pd.isna(parsed) else int(parsed)
-    qualifies = bool(has_name) and age is not None
-    n_sum, n_count = (age, 1) if qualifies else (0, 0)
-    state.update((has_name, age_ts, age_text, age, n_sum, n_count))
-    if (n_sum, n_count) != (c_sum, c_count):
-        yield pd.DataFrame(
-            {"row_key": [key[0]], "d_sum": [n_sum - c_sum], "d_count": [n_count - c_count]}
-        )
-
-
 def start_table_average(
     cells: DataFrame,
     table: str,
@@ -310,8 +284,36 @@ def start_table_average(
         "value",
         strict_int("value").alias("age"),
     )
+
+    # Defined here so that it is shipped to the Python workers by value, with no need
+    # for this package to be importable there.
+    def student_changes(
+        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        """Fold one student's new cell versions into its state and emit the change of its
+        contribution (age and 1 when it qualifies, else nothing) to the global sums."""
+        if state.exists:
+            has_name, age_ts, age_text, age, c_sum, c_count = state.get
+        else:
+            has_name, age_ts, age_text, age, c_sum, c_count = False, None, None, None, 0, 0
+        for pdf in batches:
+            if pdf["is_name"].any():
+                has_name = True
+            ages = pdf[~pdf["is_name"]]
+            for ts, text, parsed in zip(ages["ts"], ages["value"], ages["age"]):
+                if age_ts is None or (ts, text) > (age_ts, age_text):
+                    age_ts, age_text = int(ts), text
+                    age = None if pd.isna(parsed) else int(parsed)
+        qualifies = bool(has_name) and age is not None
+        n_sum, n_count = (age, 1) if qualifies else (0, 0)
+        state.update((has_name, age_ts, age_text, age, n_sum, n_count))
+        if (n_sum, n_count) != (c_sum, c_count):
+            yield pd.DataFrame(
+                {"row_key": [key[0]], "d_sum": [n_sum - c_sum], "d_count": [n_count - c_count]}
+            )
+
     changes = relevant.groupBy("row_key").applyInPandasWithState(
-        _student_changes,
+        student_changes,
         _CONTRIBUTION_SCHEMA,
         _STUDENT_STATE_SCHEMA,
         "append",
