@@ -16,7 +16,7 @@ from linework.sources.lines import table_path
 CODE = "code_lines"
 
 # Family and qualifier of the count cells (the qualifier's spelling is part of the
-# stored table's contract).
+# stored table's format).
 COUNT_FAMILY = "result"
 COUNT_QUALIFIER = "connt"
 

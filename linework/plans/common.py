@@ -1,7 +1,8 @@
 """Helpers shared by the jobs: table locations, read-back of text output, SQL fragments.
 
-The SQL fragments are DuckDB expressions used by the reference SQL that tests compare
-each job with; they state the token, identifier and strict-int rules once.
+The SQL fragments are DuckDB expressions shared by the SQL that states each job's
+result, which the tests compare each job with; they state the token, identifier and
+strict-int rules once.
 """
 
 from __future__ import annotations
