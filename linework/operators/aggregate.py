@@ -8,10 +8,28 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Sums are exact decimals: a 32-bit value times any realistic row count fits in 38
-# digits, where a 64-bit sum could overflow on a hot key at very large scale.
-_SUM_TYPE = "decimal(38,0)"
+# Exact sums of 32-bit ints: the high and low 16-bit halves of each value are summed as
+# 64-bit longs (exact for up to 2^47 rows per key) and recombined as a decimal once per
+# key. Plain long sums could overflow on a hot key at very large scale, and decimal
+# sums over every row cost several times more.
+_HALF = 16
+_EXACT = "decimal(38,0)"
+
+
+def exact_sum(value: Column | str, narrow: bool = True) -> Column:
+    """Aggregate: the exact sum of ``value`` as ``decimal(38,0)``.
+
+    ``narrow`` values are 32-bit or smaller ints (split into halves, long arithmetic
+    only); otherwise the values are summed as decimals.
+    """
+    v = F.col(value) if isinstance(value, str) else value
+    if not narrow:
+        return F.sum(v.cast(_EXACT))
+    high = F.sum(F.shiftright(v.cast("int"), _HALF).cast("bigint"))
+    low = F.sum(v.cast("int").bitwiseAND(0xFFFF).cast("bigint"))
+    return high.cast(_EXACT) * (1 << _HALF) + low.cast(_EXACT)
 
 
 def count_by_key(df: DataFrame, key: str, name: str = "n") -> DataFrame:
@@ -23,14 +41,17 @@ def count_by_key(df: DataFrame, key: str, name: str = "n") -> DataFrame:
     )
 
 
-def truncated_mean(value: Column | str) -> Column:
+def truncated_mean(value: Column | str, narrow: bool = True) -> Column:
     """Aggregate: exact sum divided by count, truncated toward zero (-7/2 gives -3).
 
     NULL when there is no non-NULL value.
     """
     v = F.col(value) if isinstance(value, str) else value
-    total = F.sum(v.cast(_SUM_TYPE))
-    return F.call_function("div", total, F.count(v))
+    return F.call_function("div", exact_sum(v, narrow), F.count(v))
+
+
+def _narrow(df: DataFrame, value: str) -> bool:
+    return isinstance(df.schema[value].dataType, (T.ByteType, T.ShortType, T.IntegerType))
 
 
 def average_by_key(
@@ -40,7 +61,7 @@ def average_by_key(
     return (
         df.where(F.col(key).isNotNull() & F.col(value).isNotNull())
         .groupBy(key)
-        .agg(truncated_mean(value).alias(name))
+        .agg(truncated_mean(value, _narrow(df, value)).alias(name))
     )
 
 
@@ -52,7 +73,7 @@ def global_average(
     return (
         df.where(F.col(value).isNotNull())
         .groupBy(F.lit(label).alias("label"))
-        .agg(truncated_mean(value).alias(name))
+        .agg(truncated_mean(value, _narrow(df, value)).alias(name))
     )
 
 

@@ -24,6 +24,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from linework.functions import file_name, identifiers, strict_int
 from linework.operators import parse
 from linework.operators import text as textops
+from linework.operators.aggregate import exact_sum
 from linework.operators.roster import AGE, INFO, is_name_qualifier
 from linework.plans.code import COUNT_FAMILY, COUNT_QUALIFIER
 from linework.plans.roster import AVERAGE_FAMILY, AVERAGE_QUALIFIER, AVERAGE_ROW
@@ -138,7 +139,7 @@ def start_score_average(
     ``quarantine`` as they arrive. Returns the two queries (totals, quarantine)."""
     pairs = parse.parse_scores(lines, keep=())
     totals = pairs.groupBy("name").agg(
-        F.sum(F.col("score").cast("decimal(38,0)")).alias("total"),
+        exact_sum("score").alias("total"),
         F.count(F.lit(1)).alias("n"),
     )
     _ensure_output(totals, f"{output}/batch_id=-1")
