@@ -28,7 +28,7 @@ from linework.operators.aggregate import exact_sum
 from linework.operators.roster import AGE, INFO, is_name_qualifier
 from linework.plans.code import COUNT_FAMILY, COUNT_QUALIFIER
 from linework.plans.roster import AVERAGE_FAMILY, AVERAGE_QUALIFIER, AVERAGE_ROW
-from linework.session import checkpoint_root, scratch_path
+from linework.session import checkpoint_root, path_exists, scratch_path
 from linework.sources import read_cell_table, replace_table, snapshot, to_cells
 from linework.sources.cells import put_cells
 from linework.sources.lines import LINE_TABLE_SCHEMA
@@ -66,6 +66,16 @@ def read_stream(
     return reader.parquet(location)
 
 
+def _require_checkpoint(spark: SparkSession, output: str, checkpoint: str) -> None:
+    """An output keeps the results of the run that its checkpoint records; starting
+    over it with a fresh checkpoint would mix two runs."""
+    if path_exists(spark, output) and not path_exists(spark, checkpoint):
+        raise ValueError(
+            f"{output!r} holds the output of an earlier run but its checkpoint "
+            f"{checkpoint!r} is missing; start with a new output location"
+        )
+
+
 def _start(writer, checkpoint: str, available_now: bool, interval: str | None):
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
@@ -114,6 +124,7 @@ def start_word_count(
     counts = textops.tokenize(lines, keep=()).groupBy("word").agg(
         F.count(F.lit(1)).alias("n")
     )
+    _require_checkpoint(lines.sparkSession, output, checkpoint)
     _ensure_output(counts, f"{output}/batch_id=-1")
     writer = counts.writeStream.outputMode("update").foreachBatch(_versioned_sink(output))
     return _start(writer, checkpoint, available_now, interval)
@@ -142,6 +153,7 @@ def start_score_average(
         exact_sum("score").alias("total"),
         F.count(F.lit(1)).alias("n"),
     )
+    _require_checkpoint(lines.sparkSession, output, f"{checkpoint}/totals")
     _ensure_output(totals, f"{output}/batch_id=-1")
     writer = totals.writeStream.outputMode("update").foreachBatch(_versioned_sink(output))
     main = _start(writer, f"{checkpoint}/totals", available_now, interval)
@@ -200,6 +212,7 @@ def start_inverted_index(
     document may arrive in any batch."""
     docs = lines.select(file_name("path").alias("doc"), "line")
     tf = textops.term_frequency(docs)
+    _require_checkpoint(lines.sparkSession, output, checkpoint)
     _ensure_output(tf, f"{output}/batch_id=-1")
     writer = tf.writeStream.outputMode("update").foreachBatch(_versioned_sink(output))
     return _start(writer, checkpoint, available_now, interval)
@@ -222,16 +235,24 @@ def start_identifier_count(
     available_now: bool = False,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Upsert running identifier counts into cell table ``table``: after batch ``b``,
-    each changed count is written as version ``b`` of its cell."""
+    """Upsert running identifier counts into cell table ``table``.
+
+    After each micro-batch, each changed count is written as a new version of its cell.
+    Versions continue from the newest one already in the table when the query starts,
+    so they keep increasing across restarts; a replayed batch rewrites the same counts.
+    """
+    spark = lines.sparkSession
     found = lines.select(F.explode(identifiers("line")).alias("identifier"))
     counts = found.groupBy("identifier").agg(F.count(F.lit(1)).alias("n"))
+    _ensure_cell_table(spark, table)
+    newest = read_cell_table(spark, table).agg(F.max("ts")).first()[0]
+    base = 0 if newest is None else int(newest)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        cells = to_cells(batch, "identifier", COUNT_FAMILY, {COUNT_QUALIFIER: "n"}, batch_id)
+        version = base + batch_id + 1
+        cells = to_cells(batch, "identifier", COUNT_FAMILY, {COUNT_QUALIFIER: "n"}, version)
         put_cells(cells, table)
 
-    _ensure_cell_table(lines.sparkSession, table)
     writer = counts.writeStream.outputMode("update").foreachBatch(write_batch)
     return _start(writer, checkpoint, available_now, interval)
 

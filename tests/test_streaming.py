@@ -123,3 +123,31 @@ def test_readers_work_before_the_first_batch(spark, workdir):
     assert jobs.read_word_count(spark, out).count() == 0
     jobs.start_dedup(stream, f"{workdir}/d", f"{workdir}/dck", available_now=True).awaitTermination()
     assert jobs.read_dedup(spark, f"{workdir}/d").count() == 0
+
+
+def test_output_without_its_checkpoint_is_refused(spark, sf001, workdir):
+    source = f"{workdir}/src"
+    _stage(sf001, "corpus_lines", source, 2)
+    out = f"{workdir}/out"
+    stream = jobs.read_stream(spark, source)
+    jobs.start_word_count(stream, out, f"{workdir}/ck1", available_now=True).awaitTermination()
+    with pytest.raises(ValueError):
+        jobs.start_word_count(stream, out, f"{workdir}/ck2", available_now=True)
+
+
+def test_cell_versions_keep_increasing_with_a_new_checkpoint(spark, workdir):
+    # Made-up source lines.
+    first_source, second_source, table = (f"{workdir}/{n}" for n in ("s1", "s2", "table"))
+    spark.createDataFrame([(1, "A.java", 0, "Foo Bar")], LINE_TABLE_SCHEMA).write.parquet(f"{first_source}/a")
+    spark.createDataFrame([(2, "A.java", 8, "Bar")], LINE_TABLE_SCHEMA).write.parquet(f"{first_source}/b")
+    stream = spark.readStream.schema(LINE_TABLE_SCHEMA).option("recursiveFileLookup", "true").option(
+        "maxFilesPerTrigger", 1).parquet(first_source)
+    jobs.start_identifier_count(stream, table, f"{workdir}/ck1", available_now=True).awaitTermination()
+    assert {r.row_key: r.value for r in jobs.read_identifier_count(spark, table).collect()} == {
+        "Foo": "1", "Bar": "2"}
+    # A later run with a new checkpoint writes newer versions, which supersede the old.
+    spark.createDataFrame([(3, "B.java", 0, "Bar")], LINE_TABLE_SCHEMA).write.parquet(f"{second_source}/c")
+    stream = spark.readStream.schema(LINE_TABLE_SCHEMA).option("recursiveFileLookup", "true").parquet(second_source)
+    jobs.start_identifier_count(stream, table, f"{workdir}/ck2", available_now=True).awaitTermination()
+    assert {r.row_key: r.value for r in jobs.read_identifier_count(spark, table).collect()} == {
+        "Foo": "1", "Bar": "1"}
