@@ -10,7 +10,7 @@ from linework.operators.aggregate import (
 )
 from linework.operators.approx import approx_distinct, frequent_items, value_quantiles
 from linework.operators.ordering import (
-    global_rank,
+    rank_values,
     pair_report,
     secondary_sort,
     secondary_sort_lexical,
@@ -47,7 +47,7 @@ __all__ = [
     "extract_identifiers",
     "frequent_items",
     "global_average",
-    "global_rank",
+    "rank_values",
     "pair_report",
     "parse_first_pair",
     "parse_ints",

@@ -113,7 +113,7 @@ def expand(
     return light.unionByName(heavy).drop("_before")
 
 
-def global_rank(
+def rank_values(
     df: DataFrame, value: str = "value", name: str = "rank", chunk: int = CHUNK_ROWS
 ) -> DataFrame:
     """``(value, rank)``: every non-NULL int of ``value`` ascending, numbered 1..N.

@@ -17,14 +17,19 @@ INFO = "info"
 AGE = "Age"
 
 
-def is_name_qualifier(qualifier: Column | str) -> Column:
+_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_LOWER = "abcdefghijklmnopqrstuvwxyz"
+
+
+def is_name_qualifier(qualifier: Column | str, name: str = "name") -> Column:
     """True for a qualifier equal to ``name`` ignoring ASCII case."""
     q = F.col(qualifier) if isinstance(qualifier, str) else qualifier
-    folded = F.translate(q, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return folded == "name"
+    return F.translate(q, _UPPER, _LOWER) == name.translate(str.maketrans(_UPPER, _LOWER))
 
 
-def student_rows(cells: DataFrame, family: str = INFO) -> DataFrame:
+def student_rows(
+    cells: DataFrame, family: str = INFO, required: str = "name", value: str = AGE
+) -> DataFrame:
     """``(row_key, has_name, age_ts, age_text, age)``: one row per row key of the
     family, with its newest ``Age`` version and whether it has a name cell.
 
@@ -33,8 +38,8 @@ def student_rows(cells: DataFrame, family: str = INFO) -> DataFrame:
     makes the pivot one aggregate by row key, with partial aggregation before the
     shuffle; case variants of a qualifier never collide as pivoted columns would.
     """
-    is_name = is_name_qualifier("qualifier")
-    is_age = F.col("qualifier") == AGE
+    is_name = is_name_qualifier("qualifier", required)
+    is_age = F.col("qualifier") == value
     age = F.max(F.when(is_age, F.struct("ts", "value"))).alias("_age")
     return (
         cells.where(
@@ -52,17 +57,25 @@ def student_rows(cells: DataFrame, family: str = INFO) -> DataFrame:
     )
 
 
-def select_complete_rows(cells: DataFrame, on_error: str = "drop") -> DataFrame:
-    """``(row_key, value)``: students with a name and a strict-int current ``Age``.
+def select_complete_rows(
+    cells: DataFrame,
+    required: str = "name",
+    value: str = AGE,
+    family: str = INFO,
+    on_error: str = "drop",
+) -> DataFrame:
+    """``(row_key, value)``: row keys of ``family`` with a ``required`` cell (its
+    qualifier matched ignoring ASCII case, any value) and a strict-int current ``value``
+    cell (qualifier matched exactly).
 
-    Students whose current ``Age`` is not a strict int are left out, named or not;
-    ``on_error="fail"`` raises on the first one instead.
+    Row keys whose current ``value`` cell is not a strict int are left out, with or
+    without the required cell; ``on_error="fail"`` raises on the first one instead.
     """
-    rows = student_rows(cells)
+    rows = student_rows(cells, family, required, value)
     if on_error == "fail":
         bad = F.col("age_text").isNotNull() & F.col("age").isNull()
         rows = rows.where(
-            fail_unless(~bad, F.concat(F.lit("bad Age of "), F.col("row_key")))
+            fail_unless(~bad, F.concat(F.lit(f"bad {value} of "), F.col("row_key")))
         )
     elif on_error != "drop":
         raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")

@@ -18,7 +18,7 @@ NUMBERS = "number_lines"
 def ranked_values(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     """``(value, rank)`` of the strict-int lines of ``lines``."""
     values = parse.parse_ints(lines, keep=(), on_error=on_error)
-    return ordering.global_rank(values)
+    return ordering.rank_values(values)
 
 
 def write_ranked_sort(

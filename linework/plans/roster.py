@@ -26,7 +26,7 @@ def _cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def average_age(cells: DataFrame, on_error: str = "drop") -> DataFrame:
     """``(label, average)``: truncated mean age of complete students; no row if none."""
-    complete = roster.select_complete_rows(cells, on_error)
+    complete = roster.select_complete_rows(cells, on_error=on_error)
     return aggregate.global_average(complete, "value", label=AVERAGE_ROW)
 
 

@@ -111,7 +111,7 @@ SCORE_SHEET_SQL = (
 def rank_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(value, rank)``: every valid score ranked 1..N ascending, ties consecutive."""
     pairs = parse.parse_scores(_scores(spark, tables_dir), keep=())
-    return ordering.global_rank(pairs.select(F.col("score").alias("value")))
+    return ordering.rank_values(pairs.select(F.col("score").alias("value")))
 
 
 RANK_VALUES_SQL = (

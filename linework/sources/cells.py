@@ -89,13 +89,26 @@ def _write(cells: DataFrame, table: str, mode: str) -> None:
     )
 
 
-def put_cells(cells: DataFrame, table: str) -> None:
+def put_cells(
+    df: DataFrame,
+    table: str,
+    row_key: Column | str | None = None,
+    family: str | None = None,
+    columns: Mapping[str, Column | str] | None = None,
+    ts: Column | int | None = None,
+) -> None:
     """Append cells as new versions, keeping every earlier version.
 
-    A put supersedes an earlier version only if its ``ts`` is larger; NULL values are
-    not written, so they never hide an older value.
+    ``df`` holds cells (``row_key, family, qualifier, ts, value``), or result rows when
+    ``row_key``, ``family``, ``columns`` and ``ts`` say how to turn them into cells (see
+    :func:`to_cells`). A put supersedes an earlier version only if its ``ts`` is larger;
+    NULL values are not written, so they never hide an older value.
     """
-    _write(cells.where(F.col("value").isNotNull()), table, "append")
+    if row_key is not None:
+        if family is None or columns is None or ts is None:
+            raise ValueError("row_key needs family, columns and ts")
+        df = to_cells(df, row_key, family, columns, ts)
+    _write(df.where(F.col("value").isNotNull()), table, "append")
 
 
 def replace_table(cells: DataFrame, table: str, inputs: Sequence[str] = ()) -> None:

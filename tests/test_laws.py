@@ -124,7 +124,7 @@ def test_parsers_and_validators_partition_the_lines(spark, values):
      "−1", "2147483647", "-2147483648", "2147483648"])), max_size=40))
 def test_ranked_values_laws(spark, values):
     df = _lines_frame(spark, values)
-    ranked = ordering.global_rank(parse.parse_ints(df, keep=())).collect()
+    ranked = ordering.rank_values(parse.parse_ints(df, keep=())).collect()
     ranks = sorted(r.rank for r in ranked)
     assert ranks == list(range(1, len(ranks) + 1))
     by_rank = sorted(ranked, key=lambda r: r.rank)

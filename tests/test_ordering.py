@@ -20,9 +20,9 @@ SLOW = settings(max_examples=12, deadline=None, suppress_health_check=list(Healt
 
 @SLOW
 @given(values=VALUES, chunk=st.sampled_from([1, 3, 1 << 18]))
-def test_global_rank_is_row_number(spark, values, chunk):
+def test_rank_values_is_row_number(spark, values, chunk):
     df = spark.createDataFrame([(v,) for v in values], "value int")
-    rows = ordering.global_rank(df, chunk=chunk).collect()
+    rows = ordering.rank_values(df, chunk=chunk).collect()
     got = sorted((r.rank, r.value) for r in rows)
     assert got == list(enumerate(sorted(values), start=1))
 
@@ -57,6 +57,6 @@ def test_rank_partition_count_changes_nothing(spark):
     values = [(i % 97 - 40,) for i in range(2000)]
     one = spark.createDataFrame(values, "value int").repartition(1)
     many = spark.createDataFrame(values, "value int").repartition(13)
-    a = sorted(tuple(r) for r in ordering.global_rank(one).collect())
-    b = sorted(tuple(r) for r in ordering.global_rank(many).collect())
+    a = sorted(tuple(r) for r in ordering.rank_values(one).collect())
+    b = sorted(tuple(r) for r in ordering.rank_values(many).collect())
     assert a == b
