@@ -65,10 +65,15 @@ def read_numbered_text(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the files directly in ``path`` with their position in reading order.
 
     Reading order is ascending file name, then each file's lines in the order they
-    were written. Returns ``(pos, text)``, ``pos`` from 1. Positions come from the
-    physical order of the rows: a row's index within its file split, the split's
-    byte offset, and a prefix sum of the per-file line counts, which has one row per
-    file and is the only part that passes through a single partition.
+    were written. Returns ``(pos, text)``, ``pos`` from 1.
+
+    Positions come from the physical order of the rows, with no shuffle of the lines.
+    A file is read as splits, each wholly inside one task; each line belongs to the
+    split it starts in, and a task numbers its rows consecutively in reading order
+    (``monotonically_increasing_id``). So a line's index within its split is its number
+    minus the split's first number, and its position adds the line counts of all
+    earlier splits (by file name, then byte offset). Only the per-split counts, one row
+    per split, are aggregated, prefix-summed and joined back.
     """
     raw = spark.read.text(path).select(
         F.col("_metadata.file_name").alias("file"),
@@ -76,20 +81,15 @@ def read_numbered_text(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("seq"),
         F.col("value").alias("text"),
     )
-    in_file = raw.withColumn(
-        "line_no",
-        F.row_number().over(Window.partitionBy("file").orderBy("block", "seq")),
+    per_split = raw.groupBy("file", "block").agg(
+        F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("lines")
     )
-    per_file = in_file.groupBy("file").agg(F.count(F.lit(1)).alias("lines"))
-    offsets = per_file.select(
+    earlier = Window.orderBy("file", "block").rowsBetween(Window.unboundedPreceding, 0)
+    offsets = per_split.select(
         "file",
-        (
-            F.sum("lines").over(
-                Window.orderBy("file").rowsBetween(Window.unboundedPreceding, 0)
-            )
-            - F.col("lines")
-        ).alias("before"),
-    )
-    return in_file.join(F.broadcast(offsets), "file").select(
-        (F.col("before") + F.col("line_no")).alias("pos"), "text"
+        "block",
+        "first_seq",
+        (F.sum("lines").over(earlier) - F.col("lines")).alias("before"),
     )
+    position = F.col("before") + (F.col("seq") - F.col("first_seq")) + 1
+    return raw.join(offsets, ["file", "block"]).select(position.alias("pos"), "text")

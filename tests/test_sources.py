@@ -121,3 +121,19 @@ def test_numbered_read_back_with_split_files(spark, workdir):
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert [r.pos for r in rows] == list(range(1, 60_001))
     assert [r.text for r in rows] == [f"line-{i:07d}-padding-padding" for i in range(60_000)]
+
+
+def test_numbered_read_back_packs_many_files(spark, workdir):
+    out = f"{workdir}/many"
+    df = spark.range(0, 20_000).select(F.format_string("%05d", "id").alias("k"))
+    from linework.sources import write_sorted_lines
+
+    write_sorted_lines(df, out, "k", ["k"], mode="error", parts=40)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        rows = read_numbered_text(spark, out).orderBy("pos").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert [r.pos for r in rows] == list(range(1, 20_001))
+    assert [r.text for r in rows] == [f"{i:05d}" for i in range(20_000)]
