@@ -39,11 +39,14 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB on local disk, not in executor memory.
+    """Keep streaming state in RocksDB on local disk, not in executor memory, and
+    checkpoint it as change logs, so a commit uploads the changes of a micro-batch
+    rather than a snapshot of the whole state.
 
     Applies to queries started afterwards with a new checkpoint.
     """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
 def read_stream(
