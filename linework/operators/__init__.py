@@ -31,6 +31,7 @@ from linework.operators.text import (
     document_frequency,
     extract_identifiers,
     posting_lists,
+    postings_text,
     render_postings,
     term_frequency,
     tokenize,
@@ -54,6 +55,7 @@ __all__ = [
     "parse_last_pair",
     "parse_scores",
     "posting_lists",
+    "postings_text",
     "render_postings",
     "secondary_sort",
     "secondary_sort_lexical",

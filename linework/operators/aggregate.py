@@ -94,7 +94,7 @@ def sorted_values_by_key(
         F.count(F.lit(1)).alias("_n")
     )
     grouped = counted.groupBy(key).agg(
-        F.array_sort(F.collect_list(F.struct(value, "_n"))).alias("_runs")
+        F.sort_array(F.collect_list(F.struct(value, "_n"))).alias("_runs")
     )
     expanded = F.flatten(
         F.transform("_runs", lambda r: F.array_repeat(r[value], r["_n"].cast("int")))

@@ -62,7 +62,7 @@ def term_frequency(
 def posting_lists(tf: DataFrame, word: str = "word") -> DataFrame:
     """``(word, postings)``: each word's ``(doc, tf)`` entries in ascending doc order."""
     entries = F.collect_list(F.struct("doc", "tf"))
-    return tf.groupBy(word).agg(F.array_sort(entries).alias("postings"))
+    return tf.groupBy(word).agg(F.sort_array(entries).alias("postings"))
 
 
 def render_postings(postings: Column | str) -> Column:
@@ -75,6 +75,19 @@ def render_postings(postings: Column | str) -> Column:
     return F.array_join(F.transform(p, entry), "")
 
 
+def postings_text(tf: DataFrame, word: str = "word") -> DataFrame:
+    """``(word, postings)``: each word's posting list rendered as ``doc:tf;`` entries in
+    ascending doc order, straight from the long form.
+
+    Each entry's text is built before the lists are collected, and the entries are
+    sorted as ``(doc, text)`` pairs, so the whole rendering stays in generated code.
+    """
+    entry = F.concat(F.col("doc"), F.lit(":"), F.col("tf").cast("string"), F.lit(";"))
+    pairs = F.collect_list(F.struct(F.col("doc"), entry.alias("entry")))
+    lists = tf.groupBy(word).agg(F.sort_array(pairs).alias("_p"))
+    return lists.select(word, F.array_join(F.col("_p.entry"), "").alias("postings"))
+
+
 def document_frequency(tf: DataFrame, word: str = "word") -> DataFrame:
     """``(word, df)``: the number of documents in which each word occurs."""
     return tf.groupBy(word).agg(F.count(F.lit(1)).alias("df"))

@@ -75,10 +75,7 @@ def identifier_index(spark: SparkSession, tables_dir: str) -> DataFrame:
         file_name("path").alias("doc"), "line"
     )
     tf = textops.term_frequency(lines, terms=identifiers("line"), word="identifier")
-    lists = textops.posting_lists(tf, word="identifier")
-    return lists.select(
-        "identifier", textops.render_postings("postings").alias("postings")
-    )
+    return textops.postings_text(tf, word="identifier")
 
 
 IDENTIFIER_INDEX_SQL = (

@@ -91,9 +91,7 @@ def write_inverted_index(
 
 def inverted_index_of(lines: DataFrame) -> DataFrame:
     """``(word, postings)`` with postings rendered as ``doc:tf;`` entries."""
-    tf = textops.term_frequency(documents_of(lines))
-    lists = textops.posting_lists(tf)
-    return lists.select("word", textops.render_postings("postings").alias("postings"))
+    return textops.postings_text(textops.term_frequency(documents_of(lines)))
 
 
 # -- queries over a folder of tables ---------------------------------------------------

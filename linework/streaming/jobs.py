@@ -223,9 +223,7 @@ def start_inverted_index(
 
 def read_inverted_index(spark: SparkSession, output: str) -> DataFrame:
     """``(word, postings)``: ``doc:tf;`` entries in ascending document order."""
-    tf = read_versioned(spark, output, ["word", "doc"])
-    lists = textops.posting_lists(tf)
-    return lists.select("word", textops.render_postings("postings").alias("postings"))
+    return textops.postings_text(read_versioned(spark, output, ["word", "doc"]))
 
 
 # -- identifier counts as cells ------------------------------------------------------------
