@@ -28,6 +28,9 @@ from pyspark.sql import functions as F
 # Rows of one key expanded by one task; keys above this are cut into chunks first.
 CHUNK_ROWS = 1 << 18
 
+# The separator line of the pair report: 17 hyphens.
+SEPARATOR = "-----------------"
+
 # Characters of the decimal text that bucket a lexical sort: at most about 1.2 million
 # distinct 32-bit values share a 5-character prefix.
 LEXICAL_PREFIX = 5
@@ -179,7 +182,7 @@ def pair_report(
     first: str = "first",
     second: str = "second",
     group: str = "pair",
-    separator: str = "-" * 17,
+    separator: str = SEPARATOR,
     chunk: int = CHUNK_ROWS,
 ) -> DataFrame:
     """``(first, pos, line)``: pairs in numeric order, as ``first<TAB>second`` lines,
