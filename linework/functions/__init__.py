@@ -4,6 +4,8 @@ from linework.functions.text import (
     IDENTIFIER_PATTERN,
     SEPARATOR_PATTERN,
     STRICT_INT_PATTERN,
+    STRICT_INT_TOKEN_PATTERN,
+    TOKEN_INT_PAIR_PATTERN,
     decoded_file_name,
     fail_unless,
     file_name,
@@ -18,6 +20,8 @@ __all__ = [
     "IDENTIFIER_PATTERN",
     "SEPARATOR_PATTERN",
     "STRICT_INT_PATTERN",
+    "STRICT_INT_TOKEN_PATTERN",
+    "TOKEN_INT_PAIR_PATTERN",
     "decoded_file_name",
     "fail_unless",
     "file_name",

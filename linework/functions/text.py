@@ -20,6 +20,17 @@ IDENTIFIER_PATTERN = "(?<![A-Za-z0-9_])[A-Z][A-Za-z0-9_]*"
 # A strict int is an optional sign and ASCII digits, nothing else (range checked apart).
 STRICT_INT_PATTERN = "\\A[+-]?[0-9]+\\z"
 
+# A whole token of a line that is shaped like a strict int: it is neither preceded nor
+# followed by a token character.
+STRICT_INT_TOKEN_PATTERN = "(?<![^ \\t\\n\\r\\f])[+-]?[0-9]+(?![^ \\t\\n\\r\\f])"
+
+# A token followed by a token shaped like a strict int; group 1 is the first token and
+# group 2 the second. Successive matches are successive pairs of tokens only while
+# every second token is int-shaped, which the number of matches reveals.
+TOKEN_INT_PAIR_PATTERN = (
+    "([^ \\t\\n\\r\\f]+)[ \\t\\n\\r\\f]+([+-]?[0-9]+)(?![^ \\t\\n\\r\\f])"
+)
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

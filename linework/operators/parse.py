@@ -20,7 +20,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linework.functions import fail_unless, is_strict_int, strict_int, tokens
+from linework.functions import (
+    STRICT_INT_TOKEN_PATTERN,
+    TOKEN_INT_PAIR_PATTERN,
+    fail_unless,
+    strict_int,
+    tokens,
+)
 
 ON_ERROR = ("drop", "fail")
 TOKENS = "_t"
@@ -62,11 +68,32 @@ def _nonblank() -> Column:
 
 # -- name/score pairs ---------------------------------------------------------------
 
+_NAMES = "_n"
+_SCORES = "_s"
+
+
+def _with_score_pairs(df: DataFrame, line: str) -> DataFrame:
+    """Add the tokens, and the name and score of every (token, int-shaped token) match.
+
+    Scores are cast to int, so an out-of-range score reads as NULL.
+    """
+    pair = F.lit(TOKEN_INT_PAIR_PATTERN)
+    names = F.regexp_extract_all(F.col(line), pair, 1)
+    scores = F.regexp_extract_all(F.col(line), pair, 2).try_cast("array<int>")
+    return df.select(
+        *df.columns, tokens(line).alias(TOKENS), names.alias(_NAMES), scores.alias(_SCORES)
+    )
+
+
+def _no_nulls(ints: Column) -> Column:
+    # Digits and signs never hold an "x", so only a NULL element can put one there.
+    return ~F.array_join(ints, ",", "x").contains("x")
+
 
 def _scores_ok() -> Column:
-    t = F.col(TOKENS)
-    scores = F.filter(t, lambda x, i: i % 2 == 1)
-    return F.coalesce((F.size(t) % 2 == 0) & F.forall(scores, is_strict_int), F.lit(True))
+    # The pairs found cover every token exactly when there are half as many as tokens.
+    covered = F.size(_NAMES) * 2 == F.size(TOKENS)
+    return F.coalesce(covered & _no_nulls(F.col(_SCORES)), F.lit(True))
 
 
 def parse_scores(
@@ -81,21 +108,16 @@ def parse_scores(
     int; a malformed line yields no pair at all. Blank and NULL lines yield nothing.
     """
     kept = _keep(df, keep, line)
-    t = F.col(TOKENS)
-    names = F.filter(t, lambda x, i: i % 2 == 0)
-    scores = F.transform(F.filter(t, lambda x, i: i % 2 == 1), strict_int)
-    pairs = F.zip_with(
-        names,
-        scores,
-        lambda n, s: F.struct(*[F.col(k) for k in kept], n.alias("name"), s.alias("score")),
-    )
     ok = _accept(_scores_ok(), on_error, line, "score line")
-    return _emit(_with_tokens(df, line), ok, pairs)
+    pairs = F.arrays_zip(F.col(_NAMES), F.col(_SCORES))
+    return _with_score_pairs(df, line).select(
+        *kept, F.inline(F.when(ok, pairs)).alias("name", "score")
+    )
 
 
 def validate_score_lines(df: DataFrame, line: str = "line") -> DataFrame:
     """Malformed score lines, with all their columns unchanged."""
-    return _malformed(_with_tokens(df, line), df.columns, ~_scores_ok())
+    return _malformed(_with_score_pairs(df, line), df.columns, ~_scores_ok())
 
 
 # -- one int per line ---------------------------------------------------------------
@@ -174,10 +196,27 @@ def validate_first_pairs(df: DataFrame, line: str = "line") -> DataFrame:
 
 # -- the last pair of a line --------------------------------------------------------
 
+_INTS = "_i"
+_INT_SHAPED = "_k"
+
+
+def _with_ints(df: DataFrame, line: str) -> DataFrame:
+    """Add the tokens, the tokens cast to int and the number of int-shaped tokens."""
+    t = tokens(line)
+    shaped = F.size(F.regexp_extract_all(F.col(line), F.lit(STRICT_INT_TOKEN_PATTERN), 0))
+    return df.select(
+        *df.columns,
+        t.alias(TOKENS),
+        t.try_cast("array<int>").alias(_INTS),
+        shaped.alias(_INT_SHAPED),
+    )
+
 
 def _last_pair_ok() -> Column:
     t = F.col(TOKENS)
-    all_ints = (F.size(t) % 2 == 0) & F.forall(t, is_strict_int)
+    all_ints = (
+        (F.size(t) % 2 == 0) & (F.col(_INT_SHAPED) == F.size(t)) & _no_nulls(F.col(_INTS))
+    )
     return ~_nonblank() | all_ints
 
 
@@ -193,14 +232,14 @@ def parse_last_pair(
     only its last pair counts. Blank lines are skipped.
     """
     kept = _keep(df, keep, line)
-    t = F.col(TOKENS)
-    first = strict_int(F.try_element_at(t, F.lit(-2)))
-    second = strict_int(F.try_element_at(t, F.lit(-1)))
+    ints = F.col(_INTS)
+    first = F.try_element_at(ints, F.lit(-2))
+    second = F.try_element_at(ints, F.lit(-1))
     ok = _accept(_last_pair_ok(), on_error, line, "pair line")
     row = F.struct(*[F.col(k) for k in kept], first.alias("first"), second.alias("second"))
-    return _emit(_with_tokens(df, line), ok & _nonblank(), F.array(row))
+    return _emit(_with_ints(df, line), ok & _nonblank(), F.array(row))
 
 
 def validate_last_pairs(df: DataFrame, line: str = "line") -> DataFrame:
     """Non-blank lines that are not an even-length list of strict ints."""
-    return _malformed(_with_tokens(df, line), df.columns, ~_last_pair_ok())
+    return _malformed(_with_ints(df, line), df.columns, ~_last_pair_ok())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -38,6 +40,62 @@ def test_parse_pairs(spark):
     assert sorted(r.line_id for r in parse.validate_last_pairs(df).collect()) == [1, 2, 5, 6]
 
 
+def _strict(token):
+    if re.fullmatch("[+-]?[0-9]+", token) and -(2**31) <= int(token) < 2**31:
+        return int(token)
+    return None
+
+
+def _tokens(line):
+    return [t for t in re.split("[ \t\n\r\f]+", line) if t]
+
+
+# Made-up lines at the token edges: out-of-range and non-ASCII digits, vertical tab and
+# no-break space inside tokens, ints in name positions and misaligned pairs.
+EDGE_LINES = [
+    "a 2147483647 b -2147483648",
+    "a 2147483648",
+    "a 99999999999999999999",
+    "a 00000000000000000000007",
+    "a \u0663",
+    "a \x0b5",
+    "a 5\x0b",
+    "a\xa05 6",
+    "1 2 3 x",
+    "a b 1 2",
+    "x 1 y",
+    "\f7\r8\n",
+    "a -+5",
+    "a +",
+    "5 5 5 5",
+    "-1 -2 +3 +4",
+    "1 2 2147483648 1",
+]
+
+
+def test_pair_parsers_match_a_plain_reading(spark):
+    df = _lines(spark, EDGE_LINES)
+    want_scores, want_last, bad_scores, bad_last = [], [], [], []
+    for i, line in enumerate(EDGE_LINES):
+        t = _tokens(line)
+        values = [_strict(x) for x in t[1::2]]
+        if len(t) % 2 == 0 and None not in values:
+            want_scores += [(i, n, v) for n, v in zip(t[0::2], values)]
+        else:
+            bad_scores.append(i)
+        ints = [_strict(x) for x in t]
+        if t and len(t) % 2 == 0 and None not in ints:
+            want_last.append((i, ints[-2], ints[-1]))
+        elif t:
+            bad_last.append(i)
+    scores = sorted((r.line_id, r.name, r.score) for r in parse.parse_scores(df).collect())
+    assert scores == sorted(want_scores)
+    assert sorted(r.line_id for r in parse.validate_score_lines(df).collect()) == bad_scores
+    last = sorted((r.line_id, r.first, r.second) for r in parse.parse_last_pair(df).collect())
+    assert last == want_last
+    assert sorted(r.line_id for r in parse.validate_last_pairs(df).collect()) == bad_last
+
+
 @pytest.mark.parametrize(
     "parser,bad",
     [
