@@ -275,6 +275,8 @@ def read_identifier_count(spark: SparkSession, table: str) -> DataFrame:
 # -- average age as a cell -------------------------------------------------------------------
 
 _CONTRIBUTION_SCHEMA = "row_key STRING, d_sum BIGINT, d_count BIGINT"
+# Running sums of ages are exact whatever the number of students.
+_TOTAL_TYPE = "decimal(38,0)"
 _STUDENT_STATE_SCHEMA = (
     "has_name BOOLEAN, age_ts BIGINT, age_text STRING, age INT, c_sum BIGINT, c_count BIGINT"
 )
@@ -292,9 +294,10 @@ def start_table_average(
 
     Each student's newest name and ``Age`` versions live in the state store, keyed by
     row key; a micro-batch emits only the change of each touched student's
-    contribution. The per-batch sums of those changes go to ``totals`` (one row per
-    batch), and the result table is rewritten with the average cell, or emptied while
-    no student qualifies.
+    contribution. The running sums of those changes go to ``totals``: one row per
+    batch, computed from the row of the batch before, so a batch reads one small file
+    however long the stream has run. The result table is rewritten with the average
+    cell, or emptied while no student qualifies.
     """
     relevant = cells.where(
         (F.col("family") == INFO)
@@ -345,20 +348,35 @@ def start_table_average(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        delta = batch.agg(
-            F.coalesce(F.sum("d_sum"), F.lit(0)).alias("d_sum"),
-            F.coalesce(F.sum("d_count"), F.lit(0)).alias("d_count"),
+        delta = batch.select(
+            F.col("d_sum").cast(_TOTAL_TYPE).alias("total"),
+            F.col("d_count").alias("n"),
+            F.col("d_sum").cast(_TOTAL_TYPE).alias("d_sum"),
+            F.col("d_count").alias("d_count"),
         )
-        delta.write.mode("overwrite").parquet(f"{totals}/batch_id={batch_id}")
-        # Read the one-row delta back rather than evaluating the batch a second time.
-        written = spark.read.parquet(f"{totals}/batch_id={batch_id}").first()
-        if batch_id > 0 and written["d_sum"] == 0 and written["d_count"] == 0:
-            return
-        running = spark.read.parquet(totals).agg(
-            F.sum(F.col("d_sum").cast("decimal(38,0)")).alias("total"),
-            F.sum("d_count").alias("n"),
+        # Batch ids are consecutive and a batch commits only after this function
+        # returns, so the running totals of the batch before are always written; a
+        # replayed batch recomputes its own row from them.
+        if batch_id > 0:
+            before = spark.read.parquet(f"{totals}/batch_id={batch_id - 1}")
+            delta = delta.unionByName(
+                before.select(
+                    "total",
+                    "n",
+                    F.lit(0).cast(_TOTAL_TYPE).alias("d_sum"),
+                    F.lit(0).cast("bigint").alias("d_count"),
+                )
+            )
+        running = delta.agg(
+            *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("total", "n", "d_sum", "d_count")]
         )
-        average = running.where(F.col("n") > 0).select(
+        running.write.mode("overwrite").parquet(f"{totals}/batch_id={batch_id}")
+        # Read the one-row totals back rather than evaluating the batch a second time.
+        written = spark.read.parquet(f"{totals}/batch_id={batch_id}")
+        change = written.select("d_sum", "d_count").first()
+        if batch_id > 0 and change["d_sum"] == 0 and change["d_count"] == 0:
+            return
+        average = written.where(F.col("n") > 0).select(
             F.lit(AVERAGE_ROW).alias("label"),
             F.call_function("div", F.col("total"), F.col("n")).alias("average"),
         )

@@ -112,6 +112,8 @@ def test_table_average_stream_removes_and_rewrites_cell(spark, workdir):
         jobs.start_table_average(stream, table, totals, ck, available_now=True).awaitTermination()
         got = [r.value for r in jobs.read_table_average(spark, table).collect()] if os.path.exists(table) else []
         assert got == want, f"step {i}"
+    running = {r.batch_id: (r.total, r.n) for r in spark.read.parquet(totals).collect()}
+    assert running == {0: (0, 0), 1: (40, 1), 2: (61, 2), 3: (61, 2), 4: (0, 0)}
 
 
 def test_readers_work_before_the_first_batch(spark, workdir):
