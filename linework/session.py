@@ -29,10 +29,10 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; on a cluster it must name a folder "
             "that every executor can read and write"
         )
-    root = tempfile.mkdtemp(prefix="linework-checkpoints-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    # A core setting cannot be changed on a running session; the context's checkpoint
+    # folder can, and later calls find it there.
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="linework-checkpoints-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
