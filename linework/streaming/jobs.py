@@ -105,12 +105,25 @@ def _versioned_sink(output: str):
     return write_batch
 
 
-def read_versioned(spark: SparkSession, output: str, key: Sequence[str]) -> DataFrame:
-    """The newest version of each ``key`` of a versioned table written by a stream."""
+def read_versioned(
+    spark: SparkSession,
+    output: str,
+    key: Sequence[str],
+    cluster_by: Sequence[str] = (),
+) -> DataFrame:
+    """The newest version of each ``key`` of a versioned table written by a stream.
+
+    ``cluster_by``, a prefix of ``key``, hash-partitions the versions by those columns
+    only, so that a later grouping by them needs no second shuffle.
+    """
     table = spark.read.parquet(output)
+    if cluster_by:
+        table = table.repartition(*cluster_by)
     values = [c for c in table.columns if c not in (*key, "batch_id")]
-    newest = F.max(F.struct("batch_id", *values)).alias("_v")
-    return table.groupBy(*key).agg(newest).select(*key, *[f"_v.{c}" for c in values])
+    # A micro-batch writes a key at most once, so every value taken from the newest
+    # batch of its key belongs to the same version.
+    newest = [F.max_by(c, "batch_id").alias(c) for c in values]
+    return table.groupBy(*key).agg(*newest)
 
 
 # -- word counts -----------------------------------------------------------------------
@@ -223,7 +236,8 @@ def start_inverted_index(
 
 def read_inverted_index(spark: SparkSession, output: str) -> DataFrame:
     """``(word, postings)``: ``doc:tf;`` entries in ascending document order."""
-    return textops.postings_text(read_versioned(spark, output, ["word", "doc"]))
+    tf = read_versioned(spark, output, ["word", "doc"], cluster_by=["word"])
+    return textops.postings_text(tf)
 
 
 # -- identifier counts as cells ------------------------------------------------------------

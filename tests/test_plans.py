@@ -76,3 +76,17 @@ def test_family_filter_reaches_the_scan(spark, sf001):
 def test_counts_aggregate_before_the_shuffle(spark, sf001):
     plan = _plan(corpus.term_frequency(spark, sf001))
     assert plan.index("partial_count") > plan.index("Exchange")
+
+
+def test_index_read_back_shuffles_once(spark, workdir):
+    from linework.streaming import jobs
+
+    # Made-up versions of three (word, doc) term frequencies over two micro-batches.
+    rows = [("a", "d1", 1, 0), ("a", "d2", 2, 0), ("b", "d1", 1, 0), ("a", "d1", 3, 1)]
+    versions = spark.createDataFrame(rows, "word string, doc string, tf bigint, batch_id int")
+    versions.write.partitionBy("batch_id").parquet(f"{workdir}/index")
+    index = jobs.read_inverted_index(spark, f"{workdir}/index")
+    plan = _plan(index)
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == 1
+    assert "SortAggregate" not in plan
+    assert sorted(map(tuple, index.collect())) == [("a", "d1:3;d2:2;"), ("b", "d1:1;")]
