@@ -134,3 +134,40 @@ def test_ranked_values_laws(spark, values):
     assert sorted(r.value for r in ranked) == sorted(int(v) for v in valid)
     bad = {r.line for r in parse.validate_number_lines(df).collect()}
     assert bad == {v for v in values if v not in (None, "") and v not in valid}
+
+
+PAIR_TOKENS = st.sampled_from(
+    ["ann", "7", "-3", "+4", "00012", "x\x0b", "\x0b5", "٣", "+", "-+1", "2147483647",
+     "2147483648", "-2147483648", "99999999999999999999", "李"]
+)
+TOKEN_LINES = st.lists(
+    st.tuples(st.lists(PAIR_TOKENS, max_size=7), SEPS, st.booleans()).map(
+        lambda t: (t[1] if t[2] else "") + t[1].join(t[0]) + (t[1] if t[2] else "")
+    ),
+    max_size=12,
+)
+
+
+def _strict_value(token):
+    if re.fullmatch("[+-]?[0-9]+", token) and -(2**31) <= int(token) < 2**31:
+        return int(token)
+    return None
+
+
+@given(values=TOKEN_LINES)
+@SETTINGS
+def test_pair_parsers_agree_with_a_token_by_token_reading(spark, values):
+    df = spark.createDataFrame([(i, "p", 0, v) for i, v in enumerate(values)], LINE_SCHEMA)
+    want_scores, want_last = [], []
+    for i, line in enumerate(values):
+        t = [x for x in re.split("[ \t\n\r\f]+", line) if x]
+        scores = [_strict_value(x) for x in t[1::2]]
+        if len(t) % 2 == 0 and None not in scores:
+            want_scores += [(i, n, s) for n, s in zip(t[0::2], scores)]
+        ints = [_strict_value(x) for x in t]
+        if t and len(t) % 2 == 0 and None not in ints:
+            want_last.append((i, ints[-2], ints[-1]))
+    got_scores = sorted(tuple(r) for r in parse.parse_scores(df).collect())
+    got_last = sorted(tuple(r) for r in parse.parse_last_pair(df).collect())
+    assert got_scores == sorted(want_scores)
+    assert got_last == sorted(want_last)
