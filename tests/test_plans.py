@@ -90,3 +90,13 @@ def test_index_read_back_shuffles_once(spark, workdir):
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == 1
     assert "SortAggregate" not in plan
     assert sorted(map(tuple, index.collect())) == [("a", "d1:3;d2:2;"), ("b", "d1:1;")]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [pairs.parse_last_pair, pairs.validate_last_pairs, scores.parse_scores, scores.validate_score_lines],
+    ids=lambda j: j.__name__,
+)
+def test_pair_parsers_use_no_lambdas(spark, sf001, job):
+    # Higher-order functions run interpreted, row by row, outside generated code.
+    assert "lambdafunction" not in _plan(job(spark, sf001)).lower()
