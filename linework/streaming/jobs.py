@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -337,13 +338,14 @@ def start_table_average(
         else:
             has_name, age_ts, age_text, age, c_sum, c_count = False, None, None, None, 0, 0
         for pdf in batches:
-            if pdf["is_name"].any():
-                has_name = True
-            ages = pdf[~pdf["is_name"]]
-            for ts, text, parsed in zip(ages["ts"], ages["value"], ages["age"]):
-                if age_ts is None or (ts, text) > (age_ts, age_text):
-                    age_ts, age_text = int(ts), text
-                    age = None if pd.isna(parsed) else int(parsed)
+            # Plain arrays: indexing a small DataFrame costs more than the fold itself.
+            is_name = pdf["is_name"].to_numpy(dtype=bool)
+            has_name = has_name or bool(is_name.any())
+            ts, text, parsed = (pdf[c].to_numpy() for c in ("ts", "value", "age"))
+            for j in np.flatnonzero(~is_name):
+                if age_ts is None or (ts[j], text[j]) > (age_ts, age_text):
+                    age_ts, age_text = int(ts[j]), text[j]
+                    age = None if pd.isna(parsed[j]) else int(parsed[j])
         qualifies = bool(has_name) and age is not None
         n_sum, n_count = (age, 1) if qualifies else (0, 0)
         state.update((has_name, age_ts, age_text, age, n_sum, n_count))
