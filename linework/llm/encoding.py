@@ -5,7 +5,6 @@ from __future__ import annotations
 import base64
 import os
 import re
-from functools import lru_cache
 
 import numpy as np
 
@@ -24,17 +23,6 @@ def ranks_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS_FILE)
 
 
-@lru_cache(maxsize=4)
-def _encodings(text: bytes) -> tuple:
-    import tiktoken
-
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, text.splitlines())}
-    return tuple(
-        tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-        for name, pattern in (("single", SINGLE_BLANKS), ("any", ANY_BLANKS))
-    )
-
-
 class Encoder:
     """Encodes texts with the ranks of a file that is read once, where the job is planned.
 
@@ -44,10 +32,21 @@ class Encoder:
     def __init__(self, ranks: str) -> None:
         with open(ranks, "rb") as file:
             self._ranks = file.read()
+        self._encodings: dict = {}
+
+    def __getstate__(self) -> dict:
+        return {"_ranks": self._ranks, "_encodings": {}}
+
+    def _encoding(self, pattern: str):
+        if pattern not in self._encodings:
+            import tiktoken
+
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self._ranks.splitlines())}
+            self._encodings[pattern] = tiktoken.Encoding("byte-bpe", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        return self._encodings[pattern]
 
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of ``text``; strings of special tokens count as ordinary text."""
         if not text:
             return np.empty(0, np.uint32)
-        single, any_blanks = _encodings(self._ranks)
-        return (any_blanks if BLANK_RUN.search(text) else single).encode_to_numpy(text)
+        return self._encoding(ANY_BLANKS if BLANK_RUN.search(text) else SINGLE_BLANKS).encode_to_numpy(text)

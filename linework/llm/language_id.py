@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from linework.llm.tables import read_table, save
 
-SIZE = 1024
+SIZE = 512
 UNDETERMINED = "und"
-# Trigrams whose vectors a task keeps, SIZE bytes each.
-CACHED_TRIGRAMS = 40_000
+# Trigrams whose vectors a task keeps, 4 * SIZE bytes each.
+CACHED_TRIGRAMS = 20_000
 # Labelled texts of a language that its profile is learnt from, about.
 FIT_ROWS = 5_000
 GAP = ord(" ")
@@ -44,7 +44,7 @@ class TextVectors:
         self._table = _letters()
         self._letter_vectors: dict[int, np.ndarray] = {}
         self._rows: dict[int, int] = {}
-        self._vectors = np.empty((CACHED_TRIGRAMS, SIZE), np.int8)
+        self._vectors = np.empty((CACHED_TRIGRAMS, SIZE), np.float32)
 
     def _letter(self, letter: int) -> np.ndarray:
         vector = self._letter_vectors.get(letter)
@@ -61,10 +61,13 @@ class TextVectors:
         rows = self._rows
         if len(rows) + len(trigrams) > CACHED_TRIGRAMS:
             rows.clear()
-        for trigram in set(trigrams).difference(rows):
-            self._vectors[len(rows)] = self._bind(trigram)
-            rows[trigram] = len(rows)
-        return self._vectors[[rows[t] for t in trigrams]]
+        places = list(map(rows.get, trigrams))
+        if None in places:
+            for trigram in set(trigrams).difference(rows):
+                self._vectors[len(rows)] = self._bind(trigram)
+                rows[trigram] = len(rows)
+            places = list(map(rows.get, trigrams))
+        return self._vectors[places]
 
     def __call__(self, text: str | None) -> np.ndarray | None:
         """The unit vector of ``text``, or None if it has no letters."""
@@ -78,7 +81,7 @@ class TextVectors:
         trigrams, counts = np.unique((letters[:-2] << 42) | (letters[1:-1] << 21) | letters[2:], return_counts=True)
         bundle = np.zeros(SIZE, np.float32)
         for i in range(0, len(trigrams), 4096):
-            bundle += counts[i : i + 4096].astype(np.float32) @ self._find(trigrams[i : i + 4096].tolist()).astype(np.float32)
+            bundle += counts[i : i + 4096].astype(np.float32) @ self._find(trigrams[i : i + 4096].tolist())
         norm = np.linalg.norm(bundle)
         return bundle / norm if norm else bundle
 
@@ -109,7 +112,8 @@ def learn_profiles(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> Profiles:
                 vector = vectors(text)
                 if vector is not None:
                     sums[lang] = sums.get(lang, 0) + vector.astype(np.float64)
-        yield pd.DataFrame({"lang": list(sums), "bundle": [s.tolist() for s in sums.values()]})
+        if sums:
+            yield pd.DataFrame({"lang": list(sums), "bundle": [s.tolist() for s in sums.values()]})
 
     parts = chosen.select("lang", "text").mapInPandas(bundle, "lang STRING, bundle ARRAY<DOUBLE>")
     place = parts.select("lang", F.posexplode("bundle").alias("i", "x")).groupBy("lang", "i").agg(F.sum("x").alias("x"))

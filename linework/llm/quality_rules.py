@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from linework.llm.tables import broadcast_if_small, read_table, save
 
 # Labelled texts that the rules are learnt from, about.
 FIT_ROWS = 20_000
-TREES = 12
+TREES = 20
 DEPTH = 3
 PENALTY = 0.002
 CONDITION = re.compile(r"^( *)(If|Else) \(feature (\d+) (<=|>) (\S+)\)$")
@@ -46,35 +46,35 @@ class RuleModel:
     constant: float
 
 
-def statistics(text: str = "text") -> Column:
-    """An array of statistics of a text, all 0 for null and empty texts.
+def with_statistics(docs: DataFrame, keep: list[str]) -> DataFrame:
+    """The columns ``keep`` of ``docs`` and ``statistics``, an array of numbers about ``text``.
 
-    In order: log length; shares of capitals, digits, blanks, other signs, line feeds; mean
-    word length; distinct words and distinct lines as shares of all; words that contain signs
-    inside or in runs, as a share of all; share of function-like words of up to three letters.
+    In order: log length; letters to a word; distinct words and distinct lines as shares of
+    all; words to a line (log); capitals and signs as shares of the length. A null text counts
+    as empty.
     """
-    whole = F.coalesce(F.col(text), F.lit(""))
+    text = F.coalesce(F.col("text"), F.lit(""))
+    # A generator builds the lists once; a projection would be merged with those that use
+    # them and split the text again for every use.
+    lists = F.struct(text.alias("text"), F.split(F.lower(text), r"\s+").alias("words"), F.split(text, "\n").alias("lines"))
+    split = docs.select(*keep, F.explode(F.array(lists)).alias("of"))
+    whole, words, lines = F.col("of.text"), F.col("of.words"), F.col("of.lines")
     length = F.greatest(F.length(whole), F.lit(1))
 
     def share(pattern: str) -> Column:
-        return F.regexp_count(whole, F.lit(pattern)) / length
+        return (F.length(whole) - F.length(F.regexp_replace(whole, pattern, ""))) / length
 
-    words = F.split(F.lower(whole), r"\s+")
-    lines = F.split(whole, "\n")
-    count = F.size(words)
-    capitals = (F.length(whole) - F.length(F.regexp_replace(whole, r"\p{Lu}+", ""))) / length
-    return F.array(
+    numbers = F.array(
         F.log1p(F.length(whole).cast("double")),
-        capitals,
-        share(r"\d"),
-        share(r"\s"),
-        share(r"[^\p{L}\p{N}\s.,]"),
-        share("\n"),
-        length / count,
-        F.size(F.array_distinct(words)) / count,
+        length / F.size(words),
+        F.size(F.array_distinct(words)) / F.size(words),
         F.size(F.array_distinct(lines)) / F.size(lines),
-        F.regexp_count(whole, F.lit(r"[^\p{L}\p{N}\s]{2,}")) / count,
-        F.regexp_count(whole, F.lit(r"(?<!\S)\p{L}{1,3}(?!\S)")) / count,
+        F.log1p(F.size(words) / F.size(lines)),
+        share(r"\p{Lu}+"),
+        share(r"[^\p{L}\p{N}\s.,]+"),
+    )
+    return split.select(*keep, F.explode(F.array(F.struct(numbers.alias("numbers")))).alias("s")).select(
+        *keep, F.col("s.numbers").alias("statistics")
     )
 
 
@@ -114,12 +114,12 @@ def learn_rules(labelled: DataFrame) -> RuleModel:
     rare = min(counts.values())
     balance = F.when(F.col("label") == 1, rare / counts[1]).otherwise(rare / counts[0])
     rows = labelled.select("statistics", F.col("label").cast("double").alias("label"), balance.alias("weight"))
-    trees = GBTClassifier(
-        featuresCol="features", maxIter=TREES, maxDepth=DEPTH, weightCol="weight", subsamplingRate=0.7, seed=5
-    ).fit(rows.withColumn("features", array_to_vector("statistics")))
+    forest = RandomForestClassifier(featuresCol="features", numTrees=TREES, maxDepth=DEPTH, weightCol="weight", seed=5)
+    trees = forest.fit(rows.withColumn("features", array_to_vector("statistics")))
     rules = tree_rules(trees.toDebugString)
     met = rows.select("label", array_to_vector(F.array(*[holds(r, "statistics") for r in rules])).alias("features"))
-    lasso = LogisticRegression(elasticNetParam=1.0, regParam=PENALTY, standardization=False, maxIter=100).fit(met)
+    met = save(met, "rules-met")  # every step of the fit reads it again
+    lasso = LogisticRegression(elasticNetParam=1.0, regParam=PENALTY, standardization=False, maxIter=50).fit(met)
     weighted = [(r, float(w)) for r, w in zip(rules, lasso.coefficients) if w]
     return RuleModel(weighted, float(lasso.intercept))
 
@@ -140,16 +140,16 @@ def fit_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) ->
     known = save(labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", F.col("quality").alias("label")), "labels")
     share = min(1.0, fit_rows / max(known.count(), 1))
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    fitted = docs.join(broadcast_if_small(save(chosen, "labels-chosen")), "doc_id").select("label", statistics().alias("statistics"))
-    return learn_rules(save(fitted, "labelled-statistics"))
+    fitted = docs.join(broadcast_if_small(save(chosen, "labels-chosen")), "doc_id")
+    # About FIT_ROWS rows of a few numbers: a few partitions keep the many short jobs short.
+    return learn_rules(save(with_statistics(fitted, ["label"]), "labelled-statistics").coalesce(4))
 
 
 def score_quality(docs: DataFrame, model: RuleModel) -> DataFrame:
-    """``docs`` with ``score``, from 0 to 1, and ``predicted``, 1 from a score of 0.5."""
-    # The statistics are an array built once for each row, not once for each rule.
+    """``docs`` without ``text``, with ``score`` from 0 to 1 and ``predicted``, 1 from a score of
+    0.5. Null and empty texts are scored too."""
     columns = [c for c in docs.columns if c != "text"]
-    values = docs.select(*columns, F.explode(F.array(F.struct(statistics().alias("v")))).alias("s")).select(*columns, "s.v")
-    scored = values.select(*columns, compile_rules(model, "v").alias("score"))
+    scored = with_statistics(docs, columns).select(*columns, compile_rules(model, "statistics").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
