@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linework.llm.encoding import Encoder, ranks_path
-from linework.llm.tables import read_table, save
+from linework.llm.tables import read_table, save, slices
 
 SEQUENCE = 2048
 END_OF_TEXT = 1
@@ -72,7 +72,7 @@ def encode_on_curve(docs: DataFrame, ranks: str) -> DataFrame:
     encoder, projection = Encoder(ranks), _projection()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in slices(batches):
             ids = [encoder.encode(t) for t in batch["text"]]
             points = np.array([curve_point(i, projection) for i in ids]).reshape(-1, AXES)
             whole = [np.append(i, END_OF_TEXT).astype("<u4") for i in ids]
@@ -124,7 +124,7 @@ def pack(docs: DataFrame, ranks: str, sequence: int = SEQUENCE) -> DataFrame:
 
     numbers = F.sequence(F.floor(first / sequence), F.floor((end - 1) / sequence))
     return (
-        encoded.join(save(places, "curve-places"), "row")
+        encoded.join(save(places, "curve-places").hint("merge"), "row")
         .select("doc_id", F.col("tokens").alias("doc_tokens"), F.inline(F.transform(numbers, piece)))
         .select("doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset")
     )

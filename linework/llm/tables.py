@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +27,7 @@ def save(frame: DataFrame, label: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = scratch_path(spark, label)
-    frame.write.parquet(path)
+    frame.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -35,3 +38,11 @@ def broadcast_if_small(saved: DataFrame, rows: int = SMALL_ROWS) -> DataFrame:
     it by shuffle and splits skewed partitions.
     """
     return F.broadcast(saved) if saved.count() <= rows else saved
+
+
+def slices(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches``, a few at a time: what a task makes of long texts then stays
+    small, however large Spark's batches are."""
+    for batch in batches:
+        for i in range(0, len(batch), rows):
+            yield batch.iloc[i : i + rows]
