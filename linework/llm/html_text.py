@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linework.llm.tables import broadcast_if_small, read_table, save
+from linework.llm.tables import broadcast_if_small, read_table, save, slices
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that never belong to an article's text.
@@ -199,7 +199,7 @@ def vote_on_paths(pages: DataFrame) -> DataFrame:
     """``(host, path)``: the path that most pages of the host propose, of equals the first."""
 
     def propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in slices(batches):
             best = [best_container(read_page(p)) for p in batch["html"]]
             yield pd.DataFrame({"host": batch["host"], "path": [b.path if b and b.letters else None for b in best]})
 
@@ -217,9 +217,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     paths = broadcast_if_small(save(vote_on_paths(pages), "host-paths"), 100_000)
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = [main_text(read_page(p), path) for p, path in zip(batch.pop("html"), batch.pop("path"))]
-            yield batch.assign(text=texts, n_chars=[len(t) for t in texts])
+        for batch in slices(batches):
+            texts = [main_text(read_page(p), path) for p, path in zip(batch["html"], batch["path"])]
+            yield batch[["page_id", "url"]].assign(text=texts, n_chars=[len(t) for t in texts])
 
     joined = pages.select("page_id", "url", "html", host_of("url").alias("host")).join(paths, "host", "left")
     page_id = pages.schema["page_id"].dataType.simpleString()

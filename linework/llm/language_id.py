@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linework.llm.tables import read_table, save
+from linework.llm.tables import read_table, save, slices
 
 SIZE = 512
 UNDETERMINED = "und"
@@ -107,7 +107,7 @@ def learn_profiles(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> Profiles:
 
     def bundle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vectors, sums = TextVectors(), {}
-        for batch in batches:
+        for batch in slices(batches):
             for lang, text in zip(batch["lang"], batch["text"]):
                 vector = vectors(text)
                 if vector is not None:
@@ -132,9 +132,9 @@ def identify(docs: DataFrame, profiles: Profiles, keep: list[str]) -> DataFrame:
 
     def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vectors = TextVectors()
-        for batch in batches:
+        for batch in slices(batches):
             found = []
-            for text in batch.pop("text_to_identify"):
+            for text in batch["text_to_identify"]:
                 vector = vectors(text) if profiles.languages else None
                 if vector is None:
                     found.append((UNDETERMINED, 0.0))
@@ -142,9 +142,7 @@ def identify(docs: DataFrame, profiles: Profiles, keep: list[str]) -> DataFrame:
                     cosines = profiles.vectors @ vector
                     best = int(cosines.argmax())
                     found.append((profiles.languages[best], float(np.clip(cosines[best], 0, 1))))
-            batch["lang_pred"] = [f[0] for f in found]
-            batch["score"] = [f[1] for f in found]
-            yield batch
+            yield batch.drop(columns="text_to_identify").assign(lang_pred=[f[0] for f in found], score=[f[1] for f in found])
 
     kept = docs.select(*keep, F.col("text").alias("text_to_identify"))
     schema = docs.select(*keep, F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linework.llm.tables import broadcast_if_small, read_table, save
+from linework.llm.tables import broadcast_if_small, read_table, save, slices
 
 SHINGLE_WORDS = 5
 CIRCLE_BITS = 20
@@ -107,7 +107,7 @@ def _sign(docs: DataFrame, bands: Bands) -> DataFrame:
         from xxhash import xxh3_128_digest
 
         shingler, signer = Shingler(), CirculantMinHash(bands)
-        for batch in batches:
+        for batch in slices(batches):
             sets = [shingler(t) for t in batch["text"]]
             yield pd.DataFrame(
                 {
@@ -128,7 +128,7 @@ def _fetch_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     def shingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler()
-        for batch in batches:
+        for batch in slices(batches):
             yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": [shingler(t).tobytes() for t in batch["text"]]})
 
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
@@ -196,7 +196,7 @@ def find_links(docs: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
     ``distinct`` has ``doc_id``, ``n_shingles`` and ``bands`` of one document for each set.
     """
     banded = distinct.select("doc_id", "n_shingles", F.explode("bands").alias("key"))
-    buckets = save(_buckets(banded), "near-buckets")
+    buckets = broadcast_if_small(save(_buckets(banded), "near-buckets"))
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     members = (
         banded.join(buckets, "key")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linework.llm.encoding import Encoder, ranks_path
-from linework.llm.tables import read_table
+from linework.llm.tables import read_table, slices
 
 # Lengths summed together before the sums of these blocks are added up.
 BLOCK = 4096
@@ -24,7 +24,7 @@ def token_lengths(docs: DataFrame, ranks: str) -> DataFrame:
     encoder = Encoder(ranks)
 
     def lengths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in slices(batches):
             yield pd.DataFrame({"n_tokens": [len(encoder.encode(t)) for t in batch["text"]]}, dtype="int64")
 
     return docs.select("text").mapInPandas(lengths, "n_tokens BIGINT")
