@@ -26,9 +26,10 @@ STRICT_INT_TOKEN_PATTERN = "(?<![^ \\t\\n\\r\\f])[+-]?[0-9]+(?![^ \\t\\n\\r\\f])
 
 # A token followed by a token shaped like a strict int; group 1 is the first token and
 # group 2 the second. Successive matches are successive pairs of tokens only while
-# every second token is int-shaped, which the number of matches reveals.
+# every second token is int-shaped, which the number of matches reveals. Matches start
+# only where a token does and never give characters back, so long tokens take linear time.
 TOKEN_INT_PAIR_PATTERN = (
-    "([^ \\t\\n\\r\\f]+)[ \\t\\n\\r\\f]+([+-]?[0-9]+)(?![^ \\t\\n\\r\\f])"
+    "(?<![^ \\t\\n\\r\\f])([^ \\t\\n\\r\\f]++)[ \\t\\n\\r\\f]++([+-]?[0-9]++)(?![^ \\t\\n\\r\\f])"
 )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 # log2 of the HyperLogLog sketch size: 65,536 slots, a relative standard error of about
 # 0.4%, so a 2% bound is five standard errors. A sketch stays under 64 KiB.
 DISTINCT_LG_K = 16
+SKETCH_BUCKETS = 16
 
 # Percentile sketch accuracy: rank error at most N / 10,000.
 QUANTILE_ACCURACY = 10_000
@@ -19,12 +20,14 @@ QUANTILE_ACCURACY = 10_000
 def approx_distinct(df: DataFrame, column: Column | str, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """One row ``(approx_distinct)``: the estimated number of distinct non-NULL values.
 
-    Each task builds a HyperLogLog sketch of its rows; the sketches are merged, so the
-    estimate does not depend on row order or on how rows are split.
+    Values are sketched by hash bucket and the buckets' sketches are merged. The estimate of
+    a merged sketch follows from its slots alone, so it does not depend on row order or on
+    how rows are split.
     """
     c = F.col(column) if isinstance(column, str) else column
-    sketch = F.hll_sketch_agg(c, lg_k)
-    return df.agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_distinct"))
+    bucket = F.pmod(F.xxhash64(c), F.lit(SKETCH_BUCKETS))
+    sketches = df.groupBy(bucket.alias("bucket")).agg(F.hll_sketch_agg(c, lg_k).alias("sketch"))
+    return sketches.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("approx_distinct"))
 
 
 def frequent_items(

@@ -25,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linework.session import checkpoint_root
+
 # Rows of one key expanded by one task; keys above this are cut into chunks first.
 CHUNK_ROWS = 1 << 18
 
@@ -58,6 +60,9 @@ def place(
     """Add ``_before``: the total ``weight`` of the keys that precede each row's key in
     its group, in ``order``. ``counts`` holds one row per distinct (group, key)."""
     group = list(group)
+    # Counted once: totals, sums within buckets and the result all read the stored counts.
+    checkpoint_root(counts.sparkSession)
+    counts = counts.checkpoint()
     b = counts.withColumn("_bucket", bucket)
     totals = b.groupBy(*group, "_bucket").agg(F.sum(weight).alias("_btotal"))
     by_bucket = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)

@@ -33,10 +33,8 @@ from linework.sources.lines import table_path
 
 CORPUS = "corpus_lines"
 
-# Share of all tokens at which a word is reported as frequent, and the cut applied to
-# exact shares (halfway to the share below which a word must never be reported).
+# Share of all tokens at which a word is reported as frequent.
 FREQUENT_SHARE = 0.001
-FREQUENT_CUT = 0.00075
 
 
 def _corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,7 +220,7 @@ def approx_frequent_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(word, share)``: words making up at least 0.1% of all tokens."""
     counts = count_words(_corpus(spark, tables_dir))
     return approx.frequent_items(
-        counts, "word", "n", FREQUENT_SHARE, report_share=FREQUENT_CUT
+        counts, "word", "n", FREQUENT_SHARE
     )
 
 

@@ -85,6 +85,8 @@ def _write(cells: DataFrame, table: str, mode: str) -> None:
         cells.select("row_key", "qualifier", "ts", "value", "family")
         .write.partitionBy("family")
         .mode(mode)
+        # An overwrite drops every family, whatever the session's default is.
+        .option("partitionOverwriteMode", "static")
         .parquet(table)
     )
 

@@ -9,34 +9,28 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.functions import key_value_line
+from linework.session import full_path
 
 # Spark names part files part-NNNNN with at least five digits; past 99,999 partitions
 # a sixth digit would break the name order, so sorted output stays below that.
 MAX_SORTED_PARTS = 99_999
 
 
-def _normalise(path: str) -> str:
-    p = path.rstrip("/")
-    if "://" not in p and not p.startswith("file:"):
-        p = "file:" + p
-    if p.startswith("file://"):
-        p = "file:" + p[len("file://") :]
-    return p
-
-
 def check_no_overlap(output: str, inputs: Iterable[str]) -> None:
     """Refuse an output location that is, contains or lies inside an input location.
 
     Overwriting a location that the job also reads would delete its input before it is
-    read.
+    read. Paths are compared in full, so ``/data`` and ``hdfs://host/data`` are one place
+    where that host is the default file system.
     """
-    out = _normalise(output)
+    spark = SparkSession.active()
+    out = full_path(spark, output).rstrip("/")
     for src in inputs:
-        s = _normalise(src)
+        s = full_path(spark, src).rstrip("/")
         if out == s or s.startswith(out + "/") or out.startswith(s + "/"):
             raise ValueError(f"output {output!r} overlaps input {src!r}")
 
@@ -104,8 +98,9 @@ def write_sorted_lines(
     adaptive execution from merging them.
     """
     if parts is None:
-        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = max(1, min(parts, MAX_SORTED_PARTS))
+        parts = min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SORTED_PARTS)
+    if not 1 <= parts <= MAX_SORTED_PARTS:
+        raise ValueError(f"parts must be from 1 to {MAX_SORTED_PARTS}, not {parts}")
     col = F.col(line) if isinstance(line, str) else line
     ordered = df.repartitionByRange(parts, *order_by).sortWithinPartitions(*order_by)
     check_no_overlap(path, inputs)

@@ -29,10 +29,10 @@ from linework.operators.aggregate import exact_sum
 from linework.operators.roster import AGE, INFO, is_name_qualifier
 from linework.plans.code import COUNT_FAMILY, COUNT_QUALIFIER
 from linework.plans.roster import AVERAGE_FAMILY, AVERAGE_QUALIFIER, AVERAGE_ROW
-from linework.session import checkpoint_root, path_exists, scratch_path
+from linework.session import checkpoint_root, is_folder, path_exists, scratch_path
 from linework.sources import read_cell_table, replace_table, snapshot, to_cells
 from linework.sources.cells import put_cells
-from linework.sources.lines import LINE_TABLE_SCHEMA
+from linework.sources.lines import LINE_TABLE_SCHEMA, table_path
 
 CELL_STREAM_SCHEMA = "row_key STRING, family STRING, qualifier STRING, ts BIGINT, value STRING"
 
@@ -72,8 +72,14 @@ def read_stream(
 
 def _require_checkpoint(spark: SparkSession, output: str, checkpoint: str) -> None:
     """An output keeps the results of the run that its checkpoint records; starting
-    over it with a fresh checkpoint would mix two runs."""
-    if path_exists(spark, output) and not path_exists(spark, checkpoint):
+    over it with a fresh checkpoint would mix two runs or lose rows.
+
+    A start that ended before its first checkpoint left an output without rows, and can be
+    repeated.
+    """
+    if path_exists(spark, checkpoint) or not path_exists(spark, output):
+        return
+    if path_exists(spark, f"{output}/_spark_metadata") or not spark.read.parquet(output).isEmpty():
         raise ValueError(
             f"{output!r} holds the output of an earlier run but its checkpoint "
             f"{checkpoint!r} is missing; start with a new output location"
@@ -171,6 +177,7 @@ def start_score_average(
         F.count(F.lit(1)).alias("n"),
     )
     _require_checkpoint(lines.sparkSession, output, f"{checkpoint}/totals")
+    _require_checkpoint(lines.sparkSession, quarantine, f"{checkpoint}/quarantine")
     _ensure_output(totals, f"{output}/batch_id=-1")
     writer = totals.writeStream.outputMode("update").foreachBatch(_versioned_sink(output))
     main = _start(writer, f"{checkpoint}/totals", available_now, interval)
@@ -205,6 +212,7 @@ def start_dedup(
     first arrives. Every line seen stays in the state, so a repeat arriving any time
     later is still dropped."""
     distinct = lines.where(F.col("line").isNotNull()).select("line").dropDuplicates(["line"])
+    _require_checkpoint(lines.sparkSession, output, checkpoint)
     _ensure_output(distinct, output)
     writer = distinct.writeStream.format("parquet").outputMode("append").option("path", output)
     return _start(writer, checkpoint, available_now, interval)
@@ -260,6 +268,7 @@ def start_identifier_count(
     spark = lines.sparkSession
     found = lines.select(F.explode(identifiers("line")).alias("identifier"))
     counts = found.groupBy("identifier").agg(F.count(F.lit(1)).alias("n"))
+    _require_checkpoint(spark, table, checkpoint)
     _ensure_cell_table(spark, table)
     newest = read_cell_table(spark, table).agg(F.max("ts")).first()[0]
     base = 0 if newest is None else int(newest)
@@ -401,6 +410,7 @@ def start_table_average(
         )
         replace_table(result, table)
 
+    _require_checkpoint(cells.sparkSession, totals, checkpoint)
     _ensure_cell_table(cells.sparkSession, table)
     writer = changes.writeStream.outputMode("append").foreachBatch(write_batch)
     return _start(writer, checkpoint, available_now, interval)
@@ -417,6 +427,10 @@ def read_table_average(spark: SparkSession, table: str) -> DataFrame:
 
 
 def _table_stream(spark: SparkSession, tables_dir: str, name: str, schema: str) -> DataFrame:
+    """The table ``name`` as a stream, stored as one Parquet file or as a folder of them."""
+    table = table_path(tables_dir, name)
+    if is_folder(spark, table):
+        return read_stream(spark, table, schema)
     return read_stream(spark, tables_dir, schema, pattern=f"{name}.parquet")
 
 

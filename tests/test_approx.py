@@ -65,3 +65,10 @@ def test_value_quantiles(spark, sf001):
 def test_value_quantiles_empty(spark):
     df = spark.createDataFrame([], "value int")
     assert approx.value_quantiles(df, "value").count() == 0
+
+
+def test_distinct_estimate_ignores_order_and_splits(spark):
+    values = spark.range(200_000).select(F.xxhash64("id").cast("string").alias("v"))
+    tables = [values.coalesce(1), values.orderBy("v").coalesce(1), values.orderBy(F.desc("v")), values.repartition(7)]
+    found = {approx.approx_distinct(t, "v").first()[0] for t in tables}
+    assert len(found) == 1 and abs(found.pop() - 200_000) <= 4_000

@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from linework import sources
 from linework.sources import (
     check_no_overlap,
     put_cells,
@@ -137,3 +138,25 @@ def test_numbered_read_back_packs_many_files(spark, workdir):
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert [r.pos for r in rows] == list(range(1, 20_001))
     assert [r.text for r in rows] == [f"{i:05d}" for i in range(20_000)]
+
+
+@pytest.mark.parametrize("rows", [1, 0])
+def test_replacing_a_table_drops_all_families_under_dynamic_overwrite(spark, tmp_path, rows):
+    # Made-up cells.
+    schema = "row_key STRING, family STRING, qualifier STRING, ts BIGINT, value STRING"
+    table = f"{tmp_path}/cells"
+    old = spark.createDataFrame([("a", "info", "Age", 1, "5"), ("a", "other", "Age", 1, "6")], schema)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        sources.replace_table(old, table)
+        sources.replace_table(old.where("family = 'info'").limit(rows), table)
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert sources.read_cell_table(spark, table).count() == rows
+
+
+@pytest.mark.parametrize("output", ["/data/in", "file:/data/in/", "file:///data//in/x", "/data/y/../in", "/data"])
+def test_overlaps_are_found_however_a_path_is_written(spark, output):
+    with pytest.raises(ValueError):
+        sources.check_no_overlap(output, ["file:///data/in"])
+    sources.check_no_overlap("/data/input", ["file:///data/in"])

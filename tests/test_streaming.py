@@ -137,19 +137,29 @@ def test_output_without_its_checkpoint_is_refused(spark, sf001, workdir):
         jobs.start_word_count(stream, out, f"{workdir}/ck2", available_now=True)
 
 
-def test_cell_versions_keep_increasing_with_a_new_checkpoint(spark, workdir):
-    # Made-up source lines.
-    first_source, second_source, table = (f"{workdir}/{n}" for n in ("s1", "s2", "table"))
-    spark.createDataFrame([(1, "A.java", 0, "Foo Bar")], LINE_TABLE_SCHEMA).write.parquet(f"{first_source}/a")
-    spark.createDataFrame([(2, "A.java", 8, "Bar")], LINE_TABLE_SCHEMA).write.parquet(f"{first_source}/b")
-    stream = spark.readStream.schema(LINE_TABLE_SCHEMA).option("recursiveFileLookup", "true").option(
-        "maxFilesPerTrigger", 1).parquet(first_source)
-    jobs.start_identifier_count(stream, table, f"{workdir}/ck1", available_now=True).awaitTermination()
-    assert {r.row_key: r.value for r in jobs.read_identifier_count(spark, table).collect()} == {
-        "Foo": "1", "Bar": "2"}
-    # A later run with a new checkpoint writes newer versions, which supersede the old.
-    spark.createDataFrame([(3, "B.java", 0, "Bar")], LINE_TABLE_SCHEMA).write.parquet(f"{second_source}/c")
-    stream = spark.readStream.schema(LINE_TABLE_SCHEMA).option("recursiveFileLookup", "true").parquet(second_source)
-    jobs.start_identifier_count(stream, table, f"{workdir}/ck2", available_now=True).awaitTermination()
-    assert {r.row_key: r.value for r in jobs.read_identifier_count(spark, table).collect()} == {
-        "Foo": "1", "Bar": "1"}
+def test_every_job_refuses_an_output_without_its_checkpoint(spark, workdir):
+    # Made-up lines that mean something to each job.
+    source = f"{workdir}/src"
+    spark.createDataFrame([(1, "A.java", 0, "Foo 5"), (2, "A.java", 6, "Foo")], LINE_TABLE_SCHEMA).write.parquet(source)
+    stream = jobs.read_stream(spark, source)
+    for start in (jobs.start_dedup, jobs.start_identifier_count, jobs.start_inverted_index):
+        out = f"{workdir}/{start.__name__}"
+        start(stream, out, f"{out}-ck", available_now=True).awaitTermination()
+        with pytest.raises(ValueError):
+            start(stream, out, f"{out}-new", available_now=True)
+    scores, bad, ck = (f"{workdir}/{n}" for n in ("scores", "bad", "scores-ck"))
+    for query in jobs.start_score_average(stream, scores, bad, ck, available_now=True):
+        query.awaitTermination()
+    with pytest.raises(ValueError):
+        jobs.start_score_average(stream, f"{workdir}/other", bad, f"{workdir}/new", available_now=True)
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_a_table_in_a_folder_streams_like_a_single_file(spark, sf001, workdir, files):
+    for name in ("corpus_lines", "access_lines"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(files).write.parquet(f"{workdir}/{name}.parquet")
+    words = {tuple(r) for r in jobs.word_count_stream(spark, workdir).collect()}
+    assert words and words == {tuple(r) for r in jobs.word_count_stream(spark, sf001).collect()}
+    assert jobs.dedup_stream(spark, workdir).count() == jobs.dedup_stream(spark, sf001).count()
+
+
