@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linework.llm.packing import hilbert_keys
-from linework.llm.tables import read_table, save
+from linework.llm.tables import broadcast_if_small, read_table, save
 
 DEGREE = 16
 CURVES = 4
@@ -29,9 +29,9 @@ ROUNDS = 8
 CENTRES = 512
 # Better neighbours that one neighbourhood proposes to each of its nodes.
 PROPOSALS = 6
-POOL = 32
+POOL = 160
 STEPS = 12
-EXPANDED = 8
+EXPANDED = 32
 
 
 def _matrix(vectors: pd.Series, kind: str) -> np.ndarray:
@@ -185,7 +185,7 @@ def search_graph(graph: DataFrame, nodes: DataFrame, starts: DataFrame) -> DataF
             break
         reached = frontier.join(links, "node").select("query", "other").distinct().join(pool.select("query", "other"), ["query", "other"], "left_anti")
         vectors = nodes.withColumnRenamed("node", "other")
-        seen = reached.join(vectors, "other").join(target, "query").mapInPandas(compare, "query BIGINT, other BIGINT, sim FLOAT, followed BOOLEAN")
+        seen = reached.join(vectors, "other").join(broadcast_if_small(target, 100_000), "query").mapInPandas(compare, "query BIGINT, other BIGINT, sim FLOAT, followed BOOLEAN")
         now = frontier.select("query", F.col("node").alias("other"), F.lit(True).alias("now"))
         kept = pool.join(now, ["query", "other"], "left").select("query", "other", "sim", (F.col("followed") | F.col("now").isNotNull()).alias("followed"))
         pool = save(_best(kept.unionByName(seen), "query", POOL), "search-pool")
