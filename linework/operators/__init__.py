@@ -14,7 +14,6 @@ from linework.operators.ordering import (
     pair_report,
     secondary_sort,
     secondary_sort_lexical,
-    sort_by_key,
 )
 from linework.operators.parse import (
     parse_first_pair,
@@ -60,7 +59,6 @@ __all__ = [
     "secondary_sort",
     "secondary_sort_lexical",
     "select_complete_rows",
-    "sort_by_key",
     "sorted_values_by_key",
     "student_rows",
     "term_frequency",

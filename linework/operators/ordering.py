@@ -25,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linework.session import checkpoint_root
+from linework.session import checkpoint_root, output_partitions
 
 # Rows of one key expanded by one task; keys above this are cut into chunks first.
 CHUNK_ROWS = 1 << 18
@@ -99,26 +99,22 @@ def expand(
 ) -> DataFrame:
     """Turn each row into ``count`` rows with positions ``_before + first`` onward.
 
-    Rows with more than ``chunk`` copies are first cut into chunks, which a fixed-size
-    repartition on ``spread_by`` and the chunk number spreads over the cluster.
+    Every row is first cut into chunks of at most ``chunk`` copies (one chunk for most
+    rows), which a fixed-size repartition on ``spread_by`` and the chunk number spreads
+    over the cluster.
     """
     start = F.col("_before") + (F.lit(first) if isinstance(first, int) else first)
     n = F.col(count)
-    light = placed.where(n <= chunk).withColumn(
-        pos, F.explode(F.sequence(start, start + n - 1))
-    )
-    parts = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = output_partitions(placed.sparkSession)
     last_chunk = F.call_function("div", n - 1, F.lit(chunk))
-    heavy = (
-        placed.where(n > chunk)
-        .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk)))
+    return (
+        placed.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk)))
         .withColumn("_lo", start + F.col("_chunk") * chunk)
         .withColumn("_hi", F.least(start + n - 1, F.col("_lo") + chunk - 1))
         .repartition(parts, *spread_by, "_chunk")
         .withColumn(pos, F.explode(F.sequence("_lo", "_hi")))
-        .drop("_chunk", "_lo", "_hi")
+        .drop("_chunk", "_lo", "_hi", "_before")
     )
-    return light.unionByName(heavy).drop("_before")
 
 
 def rank_values(
@@ -222,12 +218,3 @@ def pair_report(
     return separators.unionByName(data).select(
         first, F.col("pos").cast("bigint").alias("pos"), "line"
     )
-
-
-def sort_by_key(
-    df: DataFrame, keys: Sequence[Column | str], single_file: bool = False
-) -> DataFrame:
-    """Rows in ascending total order of ``keys`` (numeric for ints, UTF-8 byte order
-    for text). With ``single_file``, the sorted rows end up in one partition."""
-    ordered = df.orderBy(*keys)
-    return ordered.coalesce(1) if single_file else ordered

@@ -11,9 +11,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linework.functions import decoded_file_name
+from linework.session import checkpoint_root
 
 LINE_TABLE_SCHEMA = "line_id BIGINT, path STRING, offset BIGINT, line STRING"
 
+# Splits whose line counts, about 100 bytes each, may be sent whole to every executor.
+MAX_BROADCAST_SPLITS = 1_000_000
+
 
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet line table (``line_id``, ``path``, ``offset``, ``line``)."""
@@ -91,5 +95,11 @@ def read_numbered_text(spark: SparkSession, path: str) -> DataFrame:
         "first_seq",
         (F.sum("lines").over(earlier) - F.col("lines")).alias("before"),
     )
+    # Stored, so that their number is known before the join is planned: sent whole to the
+    # tasks, they spare the lines a shuffle.
+    checkpoint_root(spark)
+    offsets = offsets.checkpoint()
+    if offsets.count() <= MAX_BROADCAST_SPLITS:
+        offsets = F.broadcast(offsets)
     position = F.col("before") + (F.col("seq") - F.col("first_seq")) + 1
     return raw.join(offsets, ["file", "block"]).select(position.alias("pos"), "text")

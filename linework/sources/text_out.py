@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.functions import key_value_line
-from linework.session import full_path
+from linework.session import full_path, output_partitions
 
 # Spark names part files part-NNNNN with at least five digits; past 99,999 partitions
 # a sixth digit would break the name order, so sorted output stays below that.
@@ -98,7 +98,7 @@ def write_sorted_lines(
     adaptive execution from merging them.
     """
     if parts is None:
-        parts = min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SORTED_PARTS)
+        parts = min(output_partitions(df.sparkSession), MAX_SORTED_PARTS)
     if not 1 <= parts <= MAX_SORTED_PARTS:
         raise ValueError(f"parts must be from 1 to {MAX_SORTED_PARTS}, not {parts}")
     col = F.col(line) if isinstance(line, str) else line
@@ -119,14 +119,13 @@ def write_single_sorted_file(
 ) -> None:
     """Write exactly one text file, in ascending ``order_by`` order.
 
-    The global sort runs range-partitioned across the cluster; only the final
-    concatenation of the sorted ranges, in range order, is one task, as one file
-    must be written by one writer.
+    One file needs one writer, so a single task sorts all rows, spilling to disk, and
+    writes them; its order does not depend on where the rows came from. Use
+    :func:`write_sorted_lines` for output that outgrows one task.
     """
     check_no_overlap(path, inputs)
     if mode not in ("error", "overwrite"):
         raise ValueError(f"unsupported write mode {mode!r}")
     col = F.col(line) if isinstance(line, str) else line
-    df.orderBy(*order_by).select(col.alias("value")).coalesce(1).write.mode(mode).text(
-        path
-    )
+    ordered = df.repartition(1).sortWithinPartitions(*order_by)
+    ordered.select(col.alias("value")).write.mode(mode).text(path)

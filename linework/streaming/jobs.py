@@ -112,25 +112,57 @@ def _versioned_sink(output: str):
     return write_batch
 
 
-def read_versioned(
-    spark: SparkSession,
-    output: str,
-    key: Sequence[str],
-    cluster_by: Sequence[str] = (),
+def _newest_versions(
+    spark: SparkSession, output: str, key: Sequence[str], snapshot: str | None, through: int | None = None
 ) -> DataFrame:
-    """The newest version of each ``key`` of a versioned table written by a stream.
-
-    ``cluster_by``, a prefix of ``key``, hash-partitions the versions by those columns
-    only, so that a later grouping by them needs no second shuffle.
-    """
+    """The newest version of each ``key``, with the ``batch_id`` that wrote it."""
     table = spark.read.parquet(output)
-    if cluster_by:
-        table = table.repartition(*cluster_by)
+    if through is not None:
+        table = table.where(F.col("batch_id") <= through)
+    # A snapshot counts once its write has been committed; until then all batches are read.
+    if snapshot is not None and path_exists(spark, f"{snapshot}/_SUCCESS"):
+        held = spark.read.parquet(snapshot)
+        last = held.agg(F.max("batch_id")).first()[0]
+        if last is not None:
+            table = table.where(F.col("batch_id") > last).unionByName(held)
     values = [c for c in table.columns if c not in (*key, "batch_id")]
     # A micro-batch writes a key at most once, so every value taken from the newest
     # batch of its key belongs to the same version.
     newest = [F.max_by(c, "batch_id").alias(c) for c in values]
-    return table.groupBy(*key).agg(*newest)
+    return table.groupBy(*key).agg(*newest, F.max("batch_id").alias("batch_id"))
+
+
+def read_versioned(
+    spark: SparkSession, output: str, key: Sequence[str], snapshot: str | None = None
+) -> DataFrame:
+    """The newest version of each ``key`` of a versioned table written by a stream.
+
+    With a ``snapshot`` made by :func:`compact`, only the batches after it are read beside
+    it. The result is the same with and without one.
+    """
+    return _newest_versions(spark, output, key, snapshot).drop("batch_id")
+
+
+def compact(
+    spark: SparkSession,
+    output: str,
+    snapshot: str,
+    key: Sequence[str],
+    earlier: str | None = None,
+    through: int | None = None,
+) -> None:
+    """Write the newest version of each ``key`` of ``output`` to the new location ``snapshot``.
+
+    No file of ``output`` changes, and batches that arrive later supersede the snapshot's
+    rows. ``earlier``, the snapshot before this one, saves reading the batches it covers.
+    While the stream runs, pass its last finished batch as ``through``: the batch being
+    written is then left for the next snapshot. Fails if ``snapshot`` exists.
+    """
+    newest = _newest_versions(spark, output, key, earlier, through)
+    newest.write.mode("error").parquet(snapshot)
+    success = f"{snapshot}/_SUCCESS"
+    if not path_exists(spark, success):
+        raise RuntimeError(f"{success!r} is missing: readers need it to tell a finished snapshot")
 
 
 # -- word counts -----------------------------------------------------------------------
@@ -153,9 +185,9 @@ def start_word_count(
     return _start(writer, checkpoint, available_now, interval)
 
 
-def read_word_count(spark: SparkSession, output: str) -> DataFrame:
+def read_word_count(spark: SparkSession, output: str, snapshot: str | None = None) -> DataFrame:
     """``(word, n)``: the counts so far."""
-    return read_versioned(spark, output, ["word"])
+    return read_versioned(spark, output, ["word"], snapshot)
 
 
 # -- score averages --------------------------------------------------------------------
@@ -190,9 +222,9 @@ def start_score_average(
     return [main, side]
 
 
-def read_score_average(spark: SparkSession, output: str) -> DataFrame:
+def read_score_average(spark: SparkSession, output: str, snapshot: str | None = None) -> DataFrame:
     """``(name, average)``: truncated mean of each name's scores so far."""
-    totals = read_versioned(spark, output, ["name"])
+    totals = read_versioned(spark, output, ["name"], snapshot)
     return totals.select(
         "name", F.call_function("div", F.col("total"), F.col("n")).alias("average")
     )
@@ -243,10 +275,13 @@ def start_inverted_index(
     return _start(writer, checkpoint, available_now, interval)
 
 
-def read_inverted_index(spark: SparkSession, output: str) -> DataFrame:
-    """``(word, postings)``: ``doc:tf;`` entries in ascending document order."""
-    tf = read_versioned(spark, output, ["word", "doc"], cluster_by=["word"])
-    return textops.postings_text(tf)
+def read_inverted_index(spark: SparkSession, output: str, snapshot: str | None = None) -> DataFrame:
+    """``(word, postings)``: ``doc:tf;`` entries in ascending document order.
+
+    Versions are reduced per word and document before any grouping by word alone, so a
+    common word's older versions never gather in one task.
+    """
+    return textops.postings_text(read_versioned(spark, output, ["word", "doc"], snapshot))
 
 
 # -- identifier counts as cells ------------------------------------------------------------
