@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linework.functions import tokens
 from linework.operators import aggregate, approx
-from linework.plans.common import line_table, read_text
+from linework.plans.common import SQL_TOKENS, line_table, read_text
 from linework.session import scratch_path
 from linework.sources import (
     load_lines,
@@ -61,6 +62,42 @@ def dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 DEDUP_SQL = "SELECT DISTINCT line FROM access_lines WHERE line IS NOT NULL"
 
 
+def visitors_by_day(lines: DataFrame) -> DataFrame:
+    """``(day, visitors, new_visitors)``: distinct addresses of each day, and how many of
+    them have no line of an earlier day.
+
+    A line starts with a date and an address. Its own date counts, so late and repeated
+    lines change nothing; lines without a real date or an address are left out. Only the
+    set of days of each address is kept, at most one entry per calendar day.
+    """
+    fields = lines.select(tokens("line").alias("f")).where("size(f) >= 2")
+    date = F.col("f")[0]
+    written = date.rlike("^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$")
+    visits = fields.select(F.col("f")[1].alias("address"), F.when(written, date).try_cast("date").alias("day"))
+    days = visits.where("day IS NOT NULL").groupBy("address").agg(F.collect_set("day").alias("days"))
+    seen = days.select(F.array_min("days").alias("first"), F.explode("days").alias("day"))
+    return seen.groupBy("day").agg(
+        F.count(F.lit(1)).alias("visitors"), F.count_if(F.col("day") == F.col("first")).alias("new_visitors")
+    )
+
+
+def daily_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`visitors_by_day` of the access table."""
+    return visitors_by_day(_access(spark, tables_dir))
+
+
+DAILY_VISITORS_SQL = f"""
+WITH fields AS (SELECT {SQL_TOKENS} AS f FROM access_lines WHERE len({SQL_TOKENS}) >= 2),
+visits AS (
+    SELECT DISTINCT TRY_CAST(f[1] AS DATE) AS day, f[2] AS address FROM fields
+    WHERE regexp_full_match(f[1], '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') AND f[1] NOT LIKE '0000%'
+),
+seen AS (SELECT day, min(day) OVER (PARTITION BY address) AS first FROM visits WHERE day IS NOT NULL)
+SELECT day, count(*)::BIGINT AS visitors, (count(*) FILTER (day = first))::BIGINT AS new_visitors
+FROM seen GROUP BY day
+"""
+
+
 def approx_distinct_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(approx_distinct)``: estimated number of distinct access lines."""
     return approx.approx_distinct(_access(spark, tables_dir), "line")

@@ -10,6 +10,7 @@ from linework.operators import aggregate, roster
 from linework.plans.common import now_millis, sql_strict_int, write_quarantine
 from linework.session import scratch_path
 from linework.sources import read_cell_table, replace_table, snapshot, to_cells
+from linework.sources import scan_cells as current_family
 from linework.sources.lines import table_path
 
 ROSTER = "roster_cells"
@@ -50,7 +51,7 @@ def write_table_average(
 
 def scan_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(row_key, family, qualifier, ts, value)``: current cells of family ``info``."""
-    return snapshot(_cells(spark, tables_dir), ["info"])
+    return current_family(_cells(spark, tables_dir), "info")
 
 
 _CURRENT = (

@@ -13,6 +13,7 @@ from linework.plans import access, code, corpus, numbers, pairs, roster, scores
 
 LAZY_JOBS = [
     access.count_by_key,
+    access.daily_visitors,
     access.approx_distinct_lines,
     code.extract_identifiers,
     code.identifier_index,
@@ -78,7 +79,7 @@ def test_counts_aggregate_before_the_shuffle(spark, sf001):
     assert plan.index("partial_count") > plan.index("Exchange")
 
 
-def test_index_read_back_shuffles_once(spark, workdir):
+def test_index_read_back_reduces_versions_before_grouping_by_word(spark, workdir):
     from linework.streaming import jobs
 
     # Made-up versions of three (word, doc) term frequencies over two micro-batches.
@@ -87,8 +88,8 @@ def test_index_read_back_shuffles_once(spark, workdir):
     versions.write.partitionBy("batch_id").parquet(f"{workdir}/index")
     index = jobs.read_inverted_index(spark, f"{workdir}/index")
     plan = _plan(index)
-    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == 1
-    assert "SortAggregate" not in plan
+    assert re.search(r"hashpartitioning\(word#\d+, doc#\d+", plan)
+    assert "partial_max_by" in plan
     assert sorted(map(tuple, index.collect())) == [("a", "d1:3;d2:2;"), ("b", "d1:1;")]
 
 
@@ -100,3 +101,9 @@ def test_index_read_back_shuffles_once(spark, workdir):
 def test_pair_parsers_use_no_lambdas(spark, sf001, job):
     # Higher-order functions run interpreted, row by row, outside generated code.
     assert "lambdafunction" not in _plan(job(spark, sf001)).lower()
+
+
+@pytest.mark.parametrize("job", [pairs.secondary_sort, pairs.secondary_sort_lexical, scores.rank_values], ids=lambda j: j.__name__)
+def test_positions_expand_stored_counts_once(spark, sf001, job):
+    # The text was read when the counts were stored; only they are read after that.
+    assert "Scan parquet" not in _plan(job(spark, sf001))

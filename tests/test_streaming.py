@@ -163,3 +163,30 @@ def test_a_table_in_a_folder_streams_like_a_single_file(spark, sf001, workdir, f
     assert jobs.dedup_stream(spark, workdir).count() == jobs.dedup_stream(spark, sf001).count()
 
 
+
+
+def test_compaction_leaves_readers_results_unchanged(spark, workdir):
+    # Made-up running counts of three batches, then a fourth that arrives later.
+    out = f"{workdir}/out"
+
+    def add(batch, rows):
+        spark.createDataFrame(rows, "word string, n bigint").write.parquet(f"{out}/batch_id={batch}")
+
+    def counts(snapshot=None):
+        return sorted(tuple(r) for r in jobs.read_word_count(spark, out, snapshot).collect())
+
+    add(0, [("a", 1), ("b", 1)])
+    add(1, [("a", 2)])
+    add(2, [("a", 3), ("c", 1)])
+    before = counts()
+    first, second = f"{workdir}/first", f"{workdir}/second"
+    assert counts(first) == before  # not written yet: all batches are read
+    jobs.compact(spark, out, first, ["word"], through=1)
+    assert sorted(tuple(r) for r in spark.read.parquet(first).select("word", "n", "batch_id").collect()) == [("a", 2, 1), ("b", 1, 0)]
+    assert counts(first) == before == [("a", 3), ("b", 1), ("c", 1)]
+    jobs.compact(spark, out, second, ["word"], earlier=first)
+    assert counts(second) == before
+    add(3, [("b", 5)])
+    assert counts(second) == counts() == [("a", 3), ("b", 5), ("c", 1)]
+    with pytest.raises(Exception, match="exist"):
+        jobs.compact(spark, out, second, ["word"])
