@@ -29,9 +29,9 @@ ROUNDS = 8
 CENTRES = 512
 # Better neighbours that one neighbourhood proposes to each of its nodes.
 PROPOSALS = 6
-POOL = 160
-STEPS = 12
-EXPANDED = 32
+POOL = 480
+STEPS = 10
+EXPANDED = 120
 
 
 def _matrix(vectors: pd.Series, kind: str) -> np.ndarray:
