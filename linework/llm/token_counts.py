@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linework.llm.encoding import Encoder, ranks_path
-from linework.llm.tables import read_table, slices
+from linework.llm.tables import read_table, save, slices
 
 # Lengths summed together before the sums of these blocks are added up.
 BLOCK = 4096
@@ -38,7 +38,8 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     every document is cut to this length; ``share_up_to`` the share of documents that fit in
     it. An empty table gives no rows.
     """
-    counts = lengths.groupBy("n_tokens").agg(F.count("*").alias("documents"))
+    # Stored, since both the lengths and their blocks are summed: texts are encoded once.
+    counts = save(lengths.groupBy("n_tokens").agg(F.count("*").alias("documents")), "length-counts")
     counts = counts.withColumn("tokens", F.col("n_tokens") * F.col("documents")).withColumn(
         "block", F.floor(F.col("n_tokens") / BLOCK)
     )
