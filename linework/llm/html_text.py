@@ -9,7 +9,7 @@ container where the page lacks that path.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -20,18 +20,25 @@ from pyspark.sql import functions as F
 from linework.llm.tables import broadcast_if_small, read_table, save, slices
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements that never belong to an article's text.
-DROPPED = frozenset(
-    "script style noscript template head title nav header footer aside form button select textarea iframe svg canvas "
-    "object audio video dialog menu".split()
+# Elements whose text is never shown as part of a page.
+UNREAD = frozenset("script style noscript template title select textarea iframe svg canvas object audio video".split())
+# Elements that lie around an article, unless they hold it.
+DROPPED = frozenset("head nav header footer aside form button dialog menu".split())
+# Classes, ids and roles that mark such parts. Only whole names count: a "content-sidebar-wrap" is no sidebar.
+# Parts with these names, and forms, also serve as wrappers of the whole page.
+WRAPPER_NAMES = frozenset(
+    "form search login sidebar widget hidden header masthead banner social related recommended promo promotion notice alert "
+    "popup modal signup subscribe newsletter share sharing complementary".split()
 )
-# Words in a class, id or role that mark such parts.
-DROPPED_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar navigation menu "
-    "breadcrumb breadcrumbs sidebar aside header masthead footer comment comments disqus reply replies notice cookie "
-    "cookies consent gdpr popup modal newsletter subscribe signup share sharing social related recommended pagination pager "
-    "widget form search login complementary contentinfo alert hidden".split()
+DROPPED_NAMES = WRAPPER_NAMES | frozenset(
+    "ad ads advert adverts advertisement advertising ad-container ad-slot ad-wrapper sponsor sponsored nav navbar navigation "
+    "main-navigation site-navigation menu nav-menu breadcrumb breadcrumbs aside widget-area footer site-footer site-header comment "
+    "comments comment-list comment-respond comments-area comments-section disqus disqus_thread reply replies cookie cookies "
+    "cookie-banner cookie-bar cookie-consent cookie-notice consent gdpr related-articles related-posts share-buttons "
+    "social-links social-share newsletter-signup pagination pager contentinfo".split()
 )
+# Elements whose id names a part of the page; elsewhere, as on headings and sections, it names a topic.
+NAMED_BY_ID = frozenset("div ul ol table td".split())
 CONTAINERS = frozenset("body main article section div td".split())
 BLOCKS = CONTAINERS | frozenset(
     "html p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr th caption blockquote pre figure figcaption "
@@ -47,24 +54,37 @@ CLOSES = {
     "th": {"td", "th"},
     "option": {"option"},
 }
+# An article element counts as much as this many times its text elsewhere.
+ARTICLE_WEIGHT = 3.0
 # Containers nested deeper than this share the path of the one above.
 DEEPEST = 64
 WHITE_SPACE = re.compile(r"\s+")
-WORDS = re.compile(r"[a-z]+")
 DIGITS = re.compile(r"\d+")
 
 
-@dataclass
+@dataclass(eq=False)
 class Element:
-    """An open element; for closed ones, the letters and blocks that lie inside."""
+    """An element, the blocks that lie inside, and how many letters these have."""
 
     tag: str
     path: str
-    dropped: bool
+    unread: bool = False
     first: int = 0
     end: int = 0
     letters: int = 0
     linked: int = 0
+    # The innermost marked part around the element, or the element itself if it is one.
+    part: Part | None = None
+
+
+@dataclass(eq=False)
+class Part(Element):
+    """An element marked as lying around the article."""
+
+    outer: Part | None = None
+    wrapper: bool = False
+    holds_main: bool = False
+    dropped: bool = True
 
 
 @dataclass
@@ -75,29 +95,39 @@ class Page:
     containers: list[Element] = field(default_factory=list)
 
 
+def _around(part: Part | None) -> Iterator[Part]:
+    """``part`` and the marked parts it lies in."""
+    while part:
+        yield part
+        part = part.outer
+
+
 class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.page = Page()
         self._open: list[Element] = []
+        self._containers: list[Element] = []
+        self._parts: list[Part] = []
         self._text: list[str] = []
         self._letters = self._linked = self._links = 0
+        # Each block with its letters, those in links, and the marked part it lies in.
+        self._blocks: list[tuple[str, int, int, Part | None]] = []
 
     def _end_block(self) -> None:
         text = WHITE_SPACE.sub(" ", "".join(self._text)).strip()
         self._text.clear()
         if text:
-            self.page.blocks.append(text)
+            self._blocks.append((text, self._letters, self._linked, self._open[-1].part if self._open else None))
+        self._letters = self._linked = 0
 
     def _close(self, depth: int) -> None:
-        if any(e.tag in BLOCKS or e.tag in DROPPED for e in self._open[depth:]):
-            self._end_block()
-        for element in self._open[depth:]:
-            element.end = len(self.page.blocks)
-            element.letters = self._letters - element.letters
-            element.linked = self._linked - element.linked
+        while len(self._open) > depth:
+            element = self._open[-1]
+            if element.tag in BLOCKS or element.tag in UNREAD or element.part is element:
+                self._end_block()
+            element.end = len(self._blocks)
             self._links -= element.tag == "a"
-        del self._open[depth:]
+            self._open.pop()
 
     def _close_implied(self, tag: str) -> None:
         kinds = CLOSES.get(tag) or ({"p"} if tag in BLOCKS else None)
@@ -107,7 +137,7 @@ class _Reader(HTMLParser):
                 if open_tag in kinds:
                     self._close(depth)
                     return
-                if open_tag in CONTAINERS or open_tag in ("ul", "ol", "dl", "table") or open_tag in DROPPED:
+                if open_tag in CONTAINERS or open_tag in ("ul", "ol", "dl", "table") or open_tag in DROPPED or open_tag in UNREAD:
                     return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -117,21 +147,36 @@ class _Reader(HTMLParser):
             if tag == "hr":
                 self._end_block()
             return
-        named = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden")}
-        above = self._open[-1] if self._open else None
-        words = WORDS.findall(" ".join((named.get("class", ""), named.get("id", ""), named.get("role", ""))).lower())
-        marked = tag not in ("html", "body", "main", "article") and not DROPPED_WORDS.isdisjoint(words)
-        dropped = tag in DROPPED or "hidden" in named or marked
-        if tag in BLOCKS or dropped:
+        named = {k: (v or "").lower() for k, v in attrs if k in ("class", "id", "role", "hidden")}
+        classes = named.get("class", "").split()
+        roles = named.get("role", "").split()
+        names = {*classes, *roles}
+        if tag in NAMED_BY_ID and "section" not in classes:
+            names.add(named.get("id", "").strip())
+        is_main = tag == "main" or "main" in roles
+        marks = frozenset() if is_main or tag in ("html", "body", "article") else DROPPED_NAMES & names
+        marked = tag in DROPPED or "hidden" in named or bool(marks)
+        if tag in BLOCKS or tag in UNREAD or marked:
             self._end_block()
-        path = above.path if above else ""
+        above = self._open[-1] if self._open else Element("", "")
+        path = above.path
         if tag in CONTAINERS and len(self._open) < DEEPEST:
-            path += ">" + DIGITS.sub("", ".".join([tag, *sorted(named.get("class", "").lower().split())]))
-        element = Element(tag, path, dropped or bool(above and above.dropped), len(self.page.blocks), 0, self._letters, self._linked)
+            path += ">" + DIGITS.sub("", ".".join([tag, *sorted(classes)]))
+        place = (tag, path, above.unread or tag in UNREAD, len(self._blocks))
+        if marked:
+            wrapper = (tag == "form" or tag not in DROPPED) and marks <= WRAPPER_NAMES
+            element = Part(*place, outer=above.part, wrapper=wrapper)
+            element.part = element
+            self._parts.append(element)
+        else:
+            element = Element(*place, part=above.part)
+            if is_main:
+                for part in _around(above.part):
+                    part.holds_main = True
         self._open.append(element)
         self._links += tag == "a"
-        if tag in CONTAINERS and not element.dropped:
-            self.page.containers.append(element)
+        if tag in CONTAINERS and not element.unread:
+            self._containers.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -143,17 +188,62 @@ class _Reader(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        if not (self._open and self._open[-1].dropped):
+        if not (self._open and self._open[-1].unread):
             self._text.append(data)
             letters = len(data.strip())
             self._letters += letters
             self._linked += letters * (self._links > 0)
 
+    def _count(self, elements: Iterable[Element]) -> tuple[int, int]:
+        """Sets the letters of ``elements`` from the blocks that are not dropped; returns the page's."""
+        letters, linked = [0], [0]
+        for _, n, in_links, part in self._blocks:
+            kept = not (part and part.dropped)
+            letters.append(letters[-1] + n * kept)
+            linked.append(linked[-1] + in_links * kept)
+        for element in elements:
+            element.letters = letters[element.end] - letters[element.first]
+            element.linked = linked[element.end] - linked[element.first]
+        return letters[-1], linked[-1]
+
+    def _drop_parts(self) -> None:
+        """Drops the marked parts, but none that holds the page's main element, its article or most of its text.
+
+        Menus, footers, discussions and notices often outgrow a short article, so these
+        hold the page's text only if next to nothing lies outside.
+        """
+        for part in self._parts:
+            part.dropped = False
+        letters, linked = self._count([*self._parts, *self._containers])
+        articles = [c for c in self._containers if c.tag == "article" and c.letters and c.part is not c]
+        for part in self._parts:
+            if part.tag == "form":
+                most = 2 * part.letters > letters
+            else:
+                most = part.letters - part.linked > (0.5 if part.wrapper else 0.9) * (letters - linked)
+            part.dropped = not (part.holds_main or most) or bool(part.outer and part.outer.dropped)
+        if articles and all(a.part and a.part.dropped for a in articles):
+            largest = max(articles, key=lambda a: a.letters)
+            size = largest.letters
+            around = [p for p in _around(largest.part) if p.dropped]
+            if all(p.wrapper for p in around) and ARTICLE_WEIGHT * size >= self._count([])[0]:
+                for part in around:
+                    part.dropped = False
+
     def finish(self) -> Page:
         self.close()
         self._end_block()
         self._close(0)
-        return self.page
+        if self._parts:
+            self._drop_parts()
+        containers = [c for c in self._containers if not (c.part and c.part.dropped)]
+        self._count(containers)
+        place = [0]
+        for *_, part in self._blocks:
+            place.append(place[-1] + (not (part and part.dropped)))
+        for container in containers:
+            container.first, container.end = place[container.first], place[container.end]
+        return Page([text for text, *_, part in self._blocks if not (part and part.dropped)], containers)
 
 
 def read_page(source: str | None) -> Page:
@@ -165,7 +255,7 @@ def read_page(source: str | None) -> Page:
 
 def score(container: Element) -> float:
     """Text outside links, weighted by how the container is tagged."""
-    weight = {"article": 3.0, "main": 2.0, "body": 0.5}.get(container.tag, 1.0)
+    weight = {"article": ARTICLE_WEIGHT, "main": 2.0, "body": 0.5}.get(container.tag, 1.0)
     return weight * (container.letters - 2 * container.linked)
 
 

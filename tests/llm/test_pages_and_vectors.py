@@ -35,6 +35,31 @@ def test_pages_give_their_article(spark):
     assert (found[4], found[5], found[6], found[8], found[9]) == ("", "", "no markup <at> all", "deep", "")
 
 
+def test_wrappers_and_headings_keep_their_text():
+    # Made-up pages.
+    def text(body: str) -> str:
+        return html_text.main_text(html_text.read_page(_page(body)), None)
+
+    side = "<div class='sidebar'>Other texts</div>"
+    wrapped = {
+        "part of a name": f"<div class='content-sidebar-wrap'><main>{ARTICLE}</main>{side}</div>",
+        "state of the page": f"<div class='page has-sidebar'><div class='post'>{ARTICLE}</div>{side}</div>",
+        "form around the page": f"<form id='aspnetForm'><div class='post'>{ARTICLE}</div>{side}</form>",
+        "form around an article": f"<form><article>{ARTICLE}</article>{side}</form>",
+        "whole name around main": f"<div class='sidebar'><main>{ARTICLE}</main></div><p>{'Terms of use. ' * 10}</p>",
+        "whole name around an article": f"<div class='widget'><article>{ARTICLE}</article></div><p>{'Terms of use. ' * 10}</p>",
+        "whole name around most text": f"<div class='widget'><div>{ARTICLE}</div></div>{side}",
+        "header left open": f"<header><div>{ARTICLE}</div>",
+    }
+    assert {k: text(v) for k, v in wrapped.items()} == dict.fromkeys(wrapped, EXPECTED)
+    headed = f"<article><h2 id='related-work'>Related work</h2><section id='comments'><h2 id='search'>Search</h2>{ARTICLE}</section></article>"
+    assert text(headed) == f"Related work\nSearch\n{EXPECTED}"
+    # A discussion stays out, however long, and so do teasers in a list of related pages.
+    talk = f"<div class='comments'><article>{'I see it otherwise. ' * 20}</article></div>"
+    assert text(f"<div class='post'>{ARTICLE}{talk}</div>") == EXPECTED
+    assert text(f"<form><div class='post'>{ARTICLE}<div class='related'><article>More</article></div></div></form>") == EXPECTED
+
+
 def _exact(vectors: dict[int, np.ndarray], query: int, count: int) -> list[int]:
     q = vectors[query]
     scores = {i: float(v @ q / np.sqrt(v @ v) / np.sqrt(q @ q)) for i, v in vectors.items() if i != query}
