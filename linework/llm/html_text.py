@@ -1,6 +1,6 @@
 """Main text of web pages by a consensus on where each host keeps its articles.
 
-Every page proposes the container with the best score: much text, few links. Containers are
+Every page proposes the container that looks most like an article: much text, few links. Containers are
 named by their path of container tags and classes with digits left out, and the pages of a host vote
 for a path. A second pass takes the text from the winning path, or from the page's own best
 container where the page lacks that path.
@@ -253,20 +253,40 @@ def read_page(source: str | None) -> Page:
     return reader.finish()
 
 
+def _weight(container: Element) -> float:
+    return {"article": ARTICLE_WEIGHT, "main": 2.0, "body": 0.5}.get(container.tag, 1.0)
+
+
 def score(container: Element) -> float:
-    """Text outside links, weighted by how the container is tagged."""
-    weight = {"article": ARTICLE_WEIGHT, "main": 2.0, "body": 0.5}.get(container.tag, 1.0)
-    return weight * (container.letters - 2 * container.linked)
+    """The container's letters, those in links at half their number, weighted by how it is tagged."""
+    return _weight(container) * (container.letters - container.linked / 2)
+
+
+def prose_score(container: Element) -> float:
+    """As :func:`score`, but links count against the container, so that lists of links around an article lower it."""
+    return _weight(container) * (container.letters - 2 * container.linked)
 
 
 def best_container(page: Page) -> Element | None:
-    """The container with the highest score; of equals the innermost."""
-    return max(page.containers, key=lambda c: (score(c), c.path.count(">")), default=None)
+    """The container that most likely is the article; None if no container has letters.
+
+    That is the one with the best prose score, unless it is a minor part of the container with
+    the best score: then the article itself consists of links to a large part, as glossaries
+    and reference lists do. Of equals the innermost wins.
+    """
+    filled = [c for c in page.containers if c.letters]
+    if not filled:
+        return None
+    prose = max(filled, key=lambda c: (prose_score(c), c.path.count(">")))
+    whole = max(filled, key=lambda c: (score(c), c.path.count(">")))
+    within_article = whole.tag == "article" and whole.first <= prose.first and prose.end <= whole.end
+    minor = 2 * (prose.letters - prose.linked) <= whole.letters - whole.linked or 5 * score(prose) < score(whole)
+    return whole if within_article or minor else prose
 
 
 def main_text(page: Page, path: str | None) -> str:
     """The blocks inside the containers at ``path``, else inside the page's best container,
-    one on each line. A page without containers is taken whole."""
+    one on each line. A page without text in containers is taken whole."""
     chosen = [c for c in page.containers if c.path == path and c.letters]
     if not chosen:
         best = best_container(page)
@@ -291,7 +311,7 @@ def vote_on_paths(pages: DataFrame) -> DataFrame:
     def propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in slices(batches):
             best = [best_container(read_page(p)) for p in batch["html"]]
-            yield pd.DataFrame({"host": batch["host"], "path": [b.path if b and b.letters else None for b in best]})
+            yield pd.DataFrame({"host": batch["host"], "path": [b.path if b else None for b in best]})
 
     proposals = pages.select(host_of("url").alias("host"), "html").mapInPandas(propose, "host STRING, path STRING")
     votes = proposals.where("path IS NOT NULL").groupBy("host", "path").agg(F.count("*").alias("votes"))

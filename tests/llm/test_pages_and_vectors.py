@@ -60,6 +60,29 @@ def test_wrappers_and_headings_keep_their_text():
     assert text(f"<form><div class='post'>{ARTICLE}<div class='related'><article>More</article></div></div></form>") == EXPECTED
 
 
+def test_articles_made_of_links_are_found(spark):
+    # Made-up pages: most or all of their text is linked.
+    def entries(page: int, note: str) -> list[str]:
+        return [f"<a href='/{i}'>Entry {i} of list {page} with a long title</a>{note}" for i in range(12)]
+
+    def lines(page: int, note: str) -> str:
+        return "\n".join(f"Entry {i} of list {page} with a long title{note}" for i in range(12))
+
+    date, empty = "<div class='date'>1 May</div>", "<div class='gap'></div>"
+    shapes = {"a": ("article", " (book)"), "b": ("div class='refs'", " (book)"), "c": ("div class='terms'", "")}
+    rows, expected = [], {}
+    for host, (tag, note) in shapes.items():
+        for page in range(3):
+            listed = "".join(f"<p>{e}</p>" for e in entries(page, note))
+            rows.append((f"{host}{page}", f"https://{host}.example/{page}", _page(f"{empty}{date}<{tag}>{listed}</{tag.split()[0]}>")))
+            expected[f"{host}{page}"] = lines(page, note)
+    table = spark.createDataFrame(rows, "page_id STRING, url STRING, html STRING")
+    assert {r.page_id: r.text for r in html_text.extract_text(table).collect()} == expected
+    # Links beside an article do not bring in what surrounds it.
+    around = f"<div class='page'><div class='post'>{ARTICLE * 4}</div><div class='list'>{''.join(entries(0, ''))}</div></div>"
+    assert html_text.main_text(html_text.read_page(_page(around)), None) == "\n".join([EXPECTED] * 4)
+
+
 def _exact(vectors: dict[int, np.ndarray], query: int, count: int) -> list[int]:
     q = vectors[query]
     scores = {i: float(v @ q / np.sqrt(v @ v) / np.sqrt(q @ q)) for i, v in vectors.items() if i != query}
