@@ -98,9 +98,10 @@ def learn_profiles(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> Profiles:
     """Profiles from ``labelled`` (``doc_id``, ``text``, ``lang``).
 
     A language with more than ``fit_rows`` texts is learnt from about that many, chosen by a
-    hash of the id. Rows without a language or without letters teach nothing.
+    hash of the id. Rows whose language is null, blank or ``und``, or whose text has no letters,
+    teach nothing.
     """
-    labelled = labelled.where("lang IS NOT NULL")
+    labelled = labelled.where(F.trim("lang") != "").where(F.col("lang") != UNDETERMINED)
     counts = save(labelled.groupBy("lang").agg(F.count("*").alias("n")), "language-counts")
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     chosen = labelled.join(F.broadcast(counts), "lang").where(chance * F.col("n") < fit_rows)
@@ -162,11 +163,14 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_undetermined(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text has a language, with that language in ``lang``.
+    """The rows of ``docs`` whose text has letters, with the text's language in ``lang``.
 
-    Learns from the rows that state a language. Texts without letters go.
+    Learns from the rows that state a language. If none does, there is nothing to tell
+    languages by, and the rows keep ``lang`` as it was.
     """
     profiles = learn_profiles(docs.select("doc_id", "text", "lang"))
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     row = F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row")
     found = identify(docs.select(row, "text"), profiles, ["row"]).where(F.col("lang_pred") != UNDETERMINED)
     return found.select(*[F.col("lang_pred").alias(c) if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])

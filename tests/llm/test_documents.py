@@ -247,6 +247,12 @@ def test_languages_are_told_apart(spark):
     assert language_id.identify(docs, none, ["doc_id"]).where("lang_pred <> 'und'").count() == 0
 
 
+def test_texts_stay_where_no_language_is_stated(spark):
+    rows = [(1, "a clean text", None), (2, "Ещё один", "und"), (3, "天気", ""), (4, "12 !?", None), (5, "", None), (6, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING")
+    assert sorted(map(tuple, language_id.drop_undetermined(docs).collect())) == rows[:3]
+
+
 def test_quality_rules_learn_held_out_texts(spark):
     # Made-up texts; the poor ones shout or repeat themselves.
     good = [(i, _text(i, 50), 1) for i in range(120)]
