@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 
@@ -23,6 +24,15 @@ def ranks_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS_FILE)
 
 
+def added_tokens(ranks: str) -> dict[str, int]:
+    """Tokens that the vocabulary file beside a rank file adds to the ranks; none without such a file."""
+    vocabulary = os.path.splitext(ranks)[0] + ".json"
+    if not os.path.exists(vocabulary):
+        return {}
+    with open(vocabulary, encoding="utf-8") as file:
+        return {t["content"]: t["id"] for t in json.load(file)["added_tokens"]}
+
+
 class Encoder:
     """Encodes texts with the ranks of a file that is read once, where the job is planned.
 
@@ -32,21 +42,22 @@ class Encoder:
     def __init__(self, ranks: str) -> None:
         with open(ranks, "rb") as file:
             self._ranks = file.read()
+        self._added = added_tokens(ranks)
         self._encodings: dict = {}
 
     def __getstate__(self) -> dict:
-        return {"_ranks": self._ranks, "_encodings": {}}
+        return {"_ranks": self._ranks, "_added": self._added, "_encodings": {}}
 
     def _encoding(self, pattern: str):
         if pattern not in self._encodings:
             import tiktoken
 
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self._ranks.splitlines())}
-            self._encodings[pattern] = tiktoken.Encoding("byte-bpe", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+            self._encodings[pattern] = tiktoken.Encoding("byte-bpe", pat_str=pattern, mergeable_ranks=ranks, special_tokens=self._added)
         return self._encodings[pattern]
 
     def encode(self, text: str | None) -> np.ndarray:
-        """Token ids of ``text``; strings of special tokens count as ordinary text."""
+        """Token ids of ``text``; the string of an added token gives that token."""
         if not text:
             return np.empty(0, np.uint32)
-        return self._encoding(ANY_BLANKS if BLANK_RUN.search(text) else SINGLE_BLANKS).encode_to_numpy(text)
+        return self._encoding(ANY_BLANKS if BLANK_RUN.search(text) else SINGLE_BLANKS).encode_to_numpy(text, allowed_special="all")

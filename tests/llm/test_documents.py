@@ -189,7 +189,9 @@ def test_encoding_matches_the_tokenizer_file():
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     encoder = Encoder(ranks_path())
-    for _, text, *_ in _rows()[:75]:
+    # Made-up texts that hold the string of an added token.
+    added = ["one<|endoftext|>two", "one  <|endoftext|> <|endoftext|>\n two", "<|endoftext|>", "<|endoftext|"]
+    for text in [r[1] for r in _rows()[:75]] + added:
         assert encoder.encode(text).tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
