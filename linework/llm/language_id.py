@@ -24,6 +24,9 @@ UNDETERMINED = "und"
 CACHED_TRIGRAMS = 20_000
 # Labelled texts of a language that its profile is learnt from, about.
 FIT_ROWS = 5_000
+# A text is in none of the learnt languages if it scores below this share of what the nearest
+# language's own texts score on average. Texts of a few words can score as low.
+FLOOR = 0.25
 GAP = ord(" ")
 
 
@@ -88,10 +91,11 @@ class TextVectors:
 
 @dataclass(frozen=True)
 class Profiles:
-    """The learnt languages and their unit vectors, one row each."""
+    """The learnt languages, their unit vectors, one row each, and the mean score of their texts."""
 
     languages: list[str]
     vectors: np.ndarray
+    means: list[float]
 
 
 def learn_profiles(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> Profiles:
@@ -112,7 +116,7 @@ def learn_profiles(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> Profiles:
             for lang, text in zip(batch["lang"], batch["text"]):
                 vector = vectors(text)
                 if vector is not None:
-                    sums[lang] = sums.get(lang, 0) + vector.astype(np.float64)
+                    sums[lang] = sums.get(lang, 0) + np.append(vector, 1).astype(np.float64)  # the last place counts texts
         if sums:
             yield pd.DataFrame({"lang": list(sums), "bundle": [s.tolist() for s in sums.values()]})
 
@@ -120,8 +124,11 @@ def learn_profiles(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> Profiles:
     place = parts.select("lang", F.posexplode("bundle").alias("i", "x")).groupBy("lang", "i").agg(F.sum("x").alias("x"))
     # One vector for each language comes to the driver, whatever the number of texts.
     rows = place.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("i", "x"))).alias("v")).orderBy("lang").collect()
-    vectors = np.array([[e["x"] for e in r["v"]] for r in rows], np.float32).reshape(-1, SIZE)
-    return Profiles([r["lang"] for r in rows], vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12))
+    sums = np.array([[e["x"] for e in r["v"]] for r in rows]).reshape(-1, SIZE + 1)
+    vectors, texts = sums[:, :-1].astype(np.float32), sums[:, -1]
+    norms = np.maximum(np.linalg.norm(vectors, axis=1), 1e-12)
+    # The mean cosine of unit vectors with their sum is the sum's length over their number.
+    return Profiles([r["lang"] for r in rows], vectors / norms[:, None], (norms / texts).tolist())
 
 
 def identify(docs: DataFrame, profiles: Profiles, keep: list[str]) -> DataFrame:
@@ -165,7 +172,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_undetermined(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text has letters, with the text's language in ``lang``.
 
-    Learns from the rows that state a language. If none does, there is nothing to tell
+    Learns from the rows that state a language. A text that resembles no learnt language keeps
+    ``lang`` as it was. If no row states a language, there is nothing to tell
     languages by, and the rows keep ``lang`` as it was.
     """
     profiles = learn_profiles(docs.select("doc_id", "text", "lang"))
@@ -173,4 +181,6 @@ def drop_undetermined(docs: DataFrame) -> DataFrame:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     row = F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row")
     found = identify(docs.select(row, "text"), profiles, ["row"]).where(F.col("lang_pred") != UNDETERMINED)
-    return found.select(*[F.col("lang_pred").alias(c) if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])
+    floors = F.create_map(*[F.lit(x) for lang, mean in zip(profiles.languages, profiles.means) for x in (lang, FLOOR * mean)])
+    lang = F.when(F.col("score") >= floors[F.col("lang_pred")], F.col("lang_pred")).otherwise(F.col("row.lang"))
+    return found.select(*[lang.alias(c) if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])

@@ -245,6 +245,9 @@ def test_languages_are_told_apart(spark):
     assert [found[i].lang_pred for i in (900, 901, 902, 903)] == ["und", "und", "und", "aa"]
     kept = language_id.drop_undetermined(docs)
     assert kept.columns == docs.columns and kept.count() == len(rows) + 1
+    foreign = spark.createDataFrame([(910, "Ещё один день у моря", None)], docs.schema)
+    more = language_id.drop_undetermined(docs.unionByName(foreign))
+    assert {r.doc_id: r.lang for r in more.collect()} == {i: lang for i, _, lang in rows} | {903: "aa", 910: None}
     none = language_id.learn_profiles(docs.where("false"))
     assert language_id.identify(docs, none, ["doc_id"]).where("lang_pred <> 'und'").count() == 0
 
