@@ -22,9 +22,17 @@ BUCKET_ROWS = 10_000
 UNKNOWN = "(none)"
 
 
+# Scripts written without blanks between words: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = r"\u0E00-\u0FFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{323AF}"
+
+
 def word_count(text: str = "text") -> Column:
-    """White-space-delimited words of a text: the size of a document in the budgets."""
-    return F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+    """The size of a document in the budgets: its white-space-delimited words.
+
+    In scripts that put no blanks between words, every character counts as a word.
+    """
+    words = rf"[^\x20\x09-\x0D{UNSPACED}]+|[{UNSPACED}]"
+    return F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(words)).cast("long")
 
 
 def _weight(path: Column, weights: Mapping[tuple[str, ...], float]) -> Column:

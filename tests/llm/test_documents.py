@@ -232,6 +232,16 @@ def test_a_mixture_meets_its_budgets(docs, empty):
     assert mixing.mix_once(empty).count() == 0
 
 
+def test_budgets_hold_for_scripts_without_blanks(spark):
+    texts = {"en": "some words with blanks " * 25, "zh": "今天天气很好" * 20, "th": "วันนี้อากาศดี" * 10}
+    docs = spark.createDataFrame([(i, texts[lang], lang) for i, lang in enumerate(list(texts) * 40)], "doc_id BIGINT, text STRING, lang STRING")
+    sizes = {r.lang: r.n for r in docs.groupBy("lang").agg(F.max(mixing.word_count()).alias("n")).collect()}
+    assert sizes == {"en": 100, "zh": 120, "th": 130}
+    taken = mixing.mix(docs, [F.col("lang")], {}, share=0.5).groupBy("lang").agg(F.sum("mix.tokens").alias("n"), F.max("mix.epoch").alias("epoch"))
+    budget = 40 * sum(sizes.values()) / 2 / 3
+    assert all(r.epoch == 0 and budget <= r.n < budget + sizes[r.lang] for r in taken.collect())
+
+
 def test_languages_are_told_apart(spark):
     # Made-up sentences, each language with letters pairs of its own.
     rng = random.Random(1)
