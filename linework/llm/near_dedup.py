@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.llm.tables import broadcast_if_small, read_table, save, slices
@@ -100,39 +100,54 @@ class CirculantMinHash:
         return (keys * np.uint64(0xBF58476D1CE4E5B9)).view(np.int64)
 
 
+def _digest(shingles: np.ndarray) -> bytes:
+    from xxhash import xxh3_128_digest
+
+    return xxh3_128_digest(shingles)
+
+
+def text_hash() -> Column:
+    """Tells apart the texts of rows that share a ``doc_id``."""
+    return F.xxhash64("text").alias("text_hash")
+
+
 def _sign(docs: DataFrame, bands: Bands) -> DataFrame:
-    """``(doc_id, n_shingles, content, bands)``; ``content`` identifies the shingle set."""
+    """``(doc_id, text_hash, n_shingles, content, bands)``; ``content`` identifies the shingle set."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from xxhash import xxh3_128_digest
-
         shingler, signer = Shingler(), CirculantMinHash(bands)
         for batch in slices(batches):
             sets = [shingler(t) for t in batch["text"]]
             yield pd.DataFrame(
                 {
                     "doc_id": batch["doc_id"],
+                    "text_hash": batch["text_hash"],
                     "n_shingles": [len(s) for s in sets],
-                    "content": [xxh3_128_digest(s) if len(s) else None for s in sets],
+                    "content": [_digest(s) if len(s) else None for s in sets],
                     "bands": [signer(s) if len(s) else None for s in sets],
                 }
             )
 
-    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInPandas(
-        sign, "doc_id BIGINT, n_shingles BIGINT, content BINARY, bands ARRAY<BIGINT>"
+    return docs.select("doc_id", text_hash(), F.col("text").cast("binary").alias("text")).mapInPandas(
+        sign, "doc_id BIGINT, text_hash BIGINT, n_shingles BIGINT, content BINARY, bands ARRAY<BIGINT>"
     )
 
 
 def _fetch_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``(doc_id, shingles)`` of the documents whose ids ``wanted`` has."""
+    """``(node, shingles)`` of the sets that ``wanted`` (``node``, ``doc_id``, ``content``) names.
+
+    Other texts under the same ``doc_id`` are left out.
+    """
 
     def shingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler()
         for batch in slices(batches):
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": [shingler(t).tobytes() for t in batch["text"]]})
+            sets = [shingler(t) for t in batch["text"]]
+            same = [len(s) > 0 and _digest(s) == content for s, content in zip(sets, batch["content"])]
+            yield pd.DataFrame({"node": batch["node"], "shingles": [s.tobytes() for s in sets]})[same]
 
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    return texts.join(broadcast_if_small(wanted), "doc_id", "left_semi").mapInPandas(shingle, "doc_id BIGINT, shingles BINARY")
+    return texts.join(broadcast_if_small(wanted), "doc_id").mapInPandas(shingle, "node BIGINT, shingles BINARY")
 
 
 def linked_groups(sets: list[np.ndarray], percent: int) -> list[list[int]]:
@@ -180,9 +195,9 @@ def _buckets(banded: DataFrame) -> DataFrame:
     """``(key, blocks)`` of the buckets to search: two members or more, no membership twice."""
     buckets = banded.groupBy("key").agg(
         F.count("*").alias("members"),
-        F.min("doc_id").alias("first"),
+        F.min("node").alias("first"),
         F.sum("n_shingles").alias("weight"),
-        F.bit_xor(F.xxhash64("doc_id")).alias("membership"),
+        F.bit_xor(F.xxhash64("node")).alias("membership"),
     )
     distinct = buckets.where("members > 1").groupBy("members", "first", "weight", "membership").agg(F.min("key").alias("key"))
     # Two blocks make one search; a bucket that fits into one search is a single block.
@@ -190,29 +205,31 @@ def _buckets(banded: DataFrame) -> DataFrame:
     return distinct.select("key", "weight", blocks.cast("int").alias("blocks"))
 
 
-def find_links(docs: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
-    """``(a, b)``: links that join each connected group found in any bucket to its smallest id.
+def find_links(docs: DataFrame, distinct: DataFrame, owners: DataFrame, percent: int) -> DataFrame:
+    """``(a, b)``: links that join each connected group found in any bucket to its smallest node.
 
-    ``distinct`` has ``doc_id``, ``n_shingles`` and ``bands`` of one document for each set.
+    A node is a distinct shingle set. ``distinct`` has ``node``, ``n_shingles`` and ``bands``;
+    ``owners`` has each ``node`` with its ``content`` and the ``doc_id`` of a document that holds it.
     """
-    banded = distinct.select("doc_id", "n_shingles", F.explode("bands").alias("key"))
+    banded = distinct.select("node", "n_shingles", F.explode("bands").alias("key"))
     buckets = broadcast_if_small(save(_buckets(banded), "near-buckets"))
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     members = (
         banded.join(buckets, "key")
         .withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("doc_id", "n_shingles", F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("search"))
+        .select("node", "n_shingles", F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("search"))
     )
     members = save(members, "near-members")
     weight = members.agg(F.coalesce(F.sum("n_shingles"), F.lit(0)).alias("w")).first()["w"]
     tasks = int(weight // SEARCH_SHINGLES) + 1
-    sets = save(_fetch_sets(docs, save(members.select("doc_id").distinct(), "near-candidates")), "near-sets")
+    candidates = save(owners.join(members.select("node").distinct(), "node"), "near-candidates")
+    sets = save(_fetch_sets(docs, candidates), "near-sets")
 
     def search(batch: pd.DataFrame) -> pd.DataFrame:
         links = []
         for _, bucket in batch.groupby("search", sort=False):
-            ids = bucket["doc_id"].to_numpy()
+            ids = bucket["node"].to_numpy()
             if len(ids) > 1:
                 for group in linked_groups([np.frombuffer(s, np.uint64) for s in bucket["shingles"]], percent):
                     found = ids[group]
@@ -221,17 +238,17 @@ def find_links(docs: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
 
     # Searches are dealt to groups that hold about one search's worth of shingles each.
     return (
-        members.select("doc_id", "search", F.pmod(F.xxhash64("search"), F.lit(tasks)).alias("task"))
-        .join(sets, "doc_id")
+        members.select("node", "search", F.pmod(F.xxhash64("search"), F.lit(tasks)).alias("task"))
+        .join(sets, "node")
         .groupBy("task")
         .applyInPandas(search, "a BIGINT, b BIGINT")
     )
 
 
 def components(links: DataFrame) -> DataFrame:
-    """``(doc_id, component_id)`` for every linked document: the smallest id it can reach.
+    """``(node, component)`` for every linked node: the smallest node it can reach.
 
-    Each round ties every document's neighbours to the smallest of them, first the larger
+    Each round ties every node's neighbours to the smallest of them, first the larger
     neighbours, then the others, until nothing changes.
     """
     edges = save(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "links")
@@ -246,41 +263,56 @@ def components(links: DataFrame) -> DataFrame:
         edges = save(small.select("e.*").where("u <> v").distinct(), "links-small")
         now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.xxhash64("v", "u").cast("decimal(38,0)"))).first()
         if now == state or not now[0]:
-            return edges.select(F.col("u").alias("doc_id"), F.col("v").alias("component_id"))
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
         state = now
 
 
-def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """``(doc_id, n_shingles, component_id, kept)`` for every row of ``docs``.
-
-    Documents are linked at a Jaccard similarity of ``percent`` / 100 or more. ``component_id``
-    is the smallest ``doc_id`` that a document reaches over links; that document is kept. Texts
-    with fewer than five words have one shingle; null and blank texts have none and no links.
-    Rows that repeat a ``doc_id`` and its text get one decision. A row without a ``doc_id`` has no component
-    and is kept.
-    """
+def _decide(docs: DataFrame, percent: int) -> DataFrame:
+    """The columns of :func:`near_copies` and ``text_hash``."""
     bands = Bands.for_similarity(percent)
     signed = save(_sign(docs, bands), "signatures")
     identified = signed.where("doc_id IS NOT NULL AND content IS NOT NULL")
-    same = save(identified.groupBy("content").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")), "equal-sets")
-    ids = same.select(F.col("first").alias("doc_id"), "content")
-    distinct = identified.join(ids, ["doc_id", "content"]).dropDuplicates(["doc_id", "content"])
-    groups = components(find_links(docs.where("doc_id IS NOT NULL"), save(distinct.select("doc_id", "n_shingles", "bands"), "distinct-sets"), percent))
-    roots = same.join(groups.withColumnRenamed("doc_id", "first"), "first", "left").where("n > 1 OR component_id IS NOT NULL")
-    roots = save(roots.select("content", F.coalesce("component_id", "first").alias("root")), "set-components")
-    component = F.coalesce("root", "doc_id")
-    return signed.select("doc_id", "n_shingles", "content").join(roots, "content", "left").select(
+    same = identified.groupBy("content").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
+    # The number a set has from here on; it is stored, so it stays the same.
+    same = save(same.withColumn("node", F.monotonically_increasing_id()), "equal-sets")
+    owners = same.select("node", "doc_id", "content")
+    distinct = identified.join(owners, ["doc_id", "content"]).dropDuplicates(["node"]).select("node", "n_shingles", "bands")
+    groups = components(find_links(docs.where("doc_id IS NOT NULL"), save(distinct, "distinct-sets"), owners, percent))
+    groups = groups.unionByName(groups.select(F.col("component").alias("node"), "component").distinct())
+    grouped = same.join(groups, "node", "left").where("n > 1 OR component IS NOT NULL")
+    grouped = save(grouped.select("content", "doc_id", F.coalesce("component", "node").alias("component")), "set-components")
+    # The smallest id of a component stays, with one of its texts if several share that id.
+    roots = grouped.groupBy("component").agg(F.min(F.struct("doc_id", "content")).alias("root"))
+    roots = grouped.join(roots, "component").select(
+        "content", F.col("root.doc_id").alias("root"), (F.col("content") == F.col("root.content")).alias("has_root")
+    )
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id"))
+    return signed.select("doc_id", "text_hash", "n_shingles", "content").join(save(roots, "set-roots"), "content", "left").select(
         "doc_id",
+        "text_hash",
         "n_shingles",
         component.alias("component_id"),
-        F.col("doc_id").eqNullSafe(component).alias("kept"),
+        (F.col("doc_id").eqNullSafe(component) & F.coalesce("has_root", F.lit(True))).alias("kept"),
     )
 
 
+def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """``(doc_id, n_shingles, component_id, kept)`` for every row of ``docs``.
+
+    Documents are linked at a Jaccard similarity of ``percent`` / 100 or more. ``component_id``
+    is the smallest ``doc_id`` that a document reaches over links; that document is kept. Texts
+    with fewer than five words have one shingle; null and blank texts have none and no links.
+    Rows that repeat a ``doc_id`` and its text get one decision; different texts under one ``doc_id``
+    are decided each for itself. A row without a ``doc_id`` has no component and is kept.
+    """
+    return _decide(docs, percent).drop("text_hash")
+
+
 def drop_near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` without all but one document of each near-duplicate group."""
-    dropped = save(near_copies(docs, percent).where("NOT kept").select("doc_id").distinct(), "near-copies")
-    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(*docs.columns)
+    dropped = save(_decide(docs, percent).where("NOT kept").select("doc_id", "text_hash").distinct(), "near-copies")
+    hashed = docs.select("*", text_hash())
+    return hashed.join(broadcast_if_small(dropped), ["doc_id", "text_hash"], "left_anti").select(*docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -121,6 +121,16 @@ def test_large_buckets_are_searched_in_blocks(docs, monkeypatch):
     assert {r.doc_id: r.component_id for r in near_dedup.near_copies(docs, 80).collect()} == root
 
 
+def test_texts_that_share_an_id_are_decided_apart(spark):
+    first, other, third = _text(9001, 60), _text(9002, 60), _text(9003, 60)
+    rows = [(1, first), (2, first + " end"), (2, other), (3, other + " end"), (4, third), (4, third + " end"), (None, third)]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
+    kept = [tuple(r) for r in near_dedup.drop_near_copies(docs).collect()]
+    assert len(kept) == 4 and {(1, first), (2, other), (None, third)} < set(kept) and [i for i, _ in kept].count(4) == 1
+    found = sorted((r.doc_id, r.component_id, r.kept) for r in near_dedup.near_copies(docs).where("doc_id < 4").collect())
+    assert found == [(1, 1, True), (2, 1, False), (2, 2, True), (3, 2, False)]
+
+
 def test_linked_groups_match_all_pairs():
     rng = np.random.default_rng(3)
     for _ in range(60):
