@@ -17,6 +17,8 @@ ANY_BLANKS = WORDS + r"|\s+(?!\S)|\s+"
 # The same for texts without runs of blanks; needs no look-ahead and so takes less time.
 SINGLE_BLANKS = WORDS + r"|\s"
 BLANK_RUN = re.compile(r"\s\s")
+# Longer runs are merged apart from the rest: looking ahead from each of their blanks takes too much room.
+LONG_RUN = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 def ranks_path(folder: str | None = None) -> str:
@@ -56,8 +58,27 @@ class Encoder:
             self._encodings[pattern] = tiktoken.Encoding("byte-bpe", pat_str=pattern, mergeable_ranks=ranks, special_tokens=self._added)
         return self._encodings[pattern]
 
-    def encode(self, text: str | None) -> np.ndarray:
-        """Token ids of ``text``; the string of an added token gives that token."""
+    def _encode(self, text: str, plain: bool) -> np.ndarray:
+        encoding = self._encoding(ANY_BLANKS if BLANK_RUN.search(text) else SINGLE_BLANKS)
+        return encoding.encode_to_numpy(text, allowed_special=set() if plain else "all", disallowed_special=())
+
+    def encode(self, text: str | None, plain: bool = False) -> np.ndarray:
+        """Token ids of ``text``. The string of an added token gives that token, unless ``plain``."""
         if not text:
             return np.empty(0, np.uint32)
-        return self._encoding(ANY_BLANKS if BLANK_RUN.search(text) else SINGLE_BLANKS).encode_to_numpy(text, allowed_special="all")
+        parts, at = [], 0
+        for run in LONG_RUN.finditer(text) if len(text) >= 10000 else ():
+            # The last blank belongs to the next word, if one follows.
+            end = run.end()
+            if end < len(text) and (plain or not text.startswith(tuple(self._added), end)):
+                end -= 1
+            parts.append(self._encode(text[at : run.start()], plain))
+            parts.append(np.array(self._encoding(ANY_BLANKS).encode_single_piece(text[run.start() : end]), np.uint32))
+            at = end
+        parts.append(self._encode(text[at:], plain))
+        return np.concatenate(parts) if len(parts) > 1 else parts[0]
+
+    def token_bytes(self) -> list[bytes]:
+        """The bytes of every token, by id; empty for ids that the ranks leave out."""
+        ranks = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, self._ranks.splitlines())}
+        return [ranks.get(i, b"") for i in range(max(ranks) + 1)]
