@@ -60,6 +60,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """The names in the folder ``path``, on whatever file system its URI names; none if it does not exist."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in fs.listStatus(hadoop_path)] if fs.exists(hadoop_path) else []
+
+
 def full_path(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and host, as the session's file systems resolve it."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -98,7 +98,7 @@ def write_sorted_lines(
     adaptive execution from merging them.
     """
     if parts is None:
-        parts = min(output_partitions(df.sparkSession), MAX_SORTED_PARTS)
+        parts = output_partitions(df.sparkSession)
     if not 1 <= parts <= MAX_SORTED_PARTS:
         raise ValueError(f"parts must be from 1 to {MAX_SORTED_PARTS}, not {parts}")
     col = F.col(line) if isinstance(line, str) else line
