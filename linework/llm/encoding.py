@@ -73,7 +73,7 @@ class Encoder:
             if end < len(text) and (plain or not text.startswith(tuple(self._added), end)):
                 end -= 1
             parts.append(self._encode(text[at : run.start()], plain))
-            parts.append(np.array(self._encoding(ANY_BLANKS).encode_single_piece(text[run.start() : end]), np.uint32))
+            parts.append(self._encoding(r"\s+").encode_to_numpy(text[run.start() : end]))
             at = end
         parts.append(self._encode(text[at:], plain))
         return np.concatenate(parts) if len(parts) > 1 else parts[0]

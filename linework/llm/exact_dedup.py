@@ -14,13 +14,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linework.llm.tables import read_table, save
-from linework.session import scratch_path
+from linework.llm.tables import broadcast_if_small, read_table, save, whole_row
+from linework.session import child_names, scratch_path
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 INDEX_COLUMNS = "digest BINARY, keep_id BIGINT"
 
 
+# Digests that one bucket of a new index is made for, and the fewest buckets.
+BUCKET_ROWS, LEAST_BUCKETS = 2_000_000, 64
+
+
 @dataclass(frozen=True)
 class DigestIndex:
     """A digest index: the name its table has in this session, its folder, its buckets."""
@@ -30,13 +34,16 @@ class DigestIndex:
     buckets: int
 
 
-def open_index(spark: SparkSession, location: str, buckets: int = 64) -> DigestIndex:
+def open_index(spark: SparkSession, location: str, rows: int = 0) -> DigestIndex:
     """The digest index at ``location``, empty if nothing is there yet.
 
-    An index must be opened with the number of buckets it was made with.
+    A new index gets enough buckets for ``rows`` texts; their number is kept in the name of the
+    folder that holds the entries.
     """
+    made = [n for n in child_names(spark, location) if n.startswith("buckets-")]
+    buckets = int(made[0].removeprefix("buckets-")) if made else max(LEAST_BUCKETS, -(-rows // BUCKET_ROWS))
     table = f"digest_index_{uuid.uuid4().hex}"
-    quoted = location.replace("'", "\\'")
+    quoted = f"{location}/buckets-{buckets}".replace("'", "\\'")
     spark.sql(
         f"CREATE TABLE {table} ({INDEX_COLUMNS}) USING parquet "
         f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{quoted}'"
@@ -104,24 +111,33 @@ def assign_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
 def drop_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """The rows of ``docs`` with new texts, one for each text, with all their columns.
 
-    Copies are folded on each task before the shuffle. The digests of what stays join the
-    index. Null texts count as empty, so one of them stays.
+    What stays is decided on digests. The copies, named by id and a hash of their text, are then taken out of the
+    rows: without a shuffle of the texts unless there are very many copies. Null texts count as empty, so one of them stays.
     """
-    packed = docs.select(
-        text_digest().alias("digest"),
-        _preference("text", "doc_id").alias("preference"),
-        F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"),
-    )
-    best = packed.groupBy("digest").agg(F.min_by("row", "preference").alias("row"))
-    new = save(_unseen(index, best), "new-texts")
-    _append(index, new.select("digest", F.col("row.doc_id").alias("keep_id")))
-    return new.select("row.*")
+    # Null ids would match nothing in a join.
+    name = [F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id"), F.xxhash64("text").alias("text_hash")]
+    preference = F.struct(_preference("text", "doc_id").alias("by"), F.xxhash64("text")).alias("preference")
+    marked = save(docs.select(*name, text_digest().alias("digest"), preference), "digests")
+    best = marked.groupBy("digest").agg(F.min("preference").alias("best"))
+    new = save(_unseen(index, best), "new-digests")
+    _append(index, new.select("digest", F.col("best.by.id").alias("keep_id")))
+    decided = marked.join(new, "digest", "left").groupBy("id", "text_hash")
+    decided = decided.agg(F.first(F.col("preference").eqNullSafe(F.col("best"))).alias("stays"), F.count("*").alias("n"))
+    decided = save(decided.where("NOT stays OR n > 1"), "copies")
+
+    rows = docs.select(*name, whole_row(docs))
+    kept = rows.join(broadcast_if_small(decided), ["id", "text_hash"], "left_anti").select("row.*")
+    repeated = save(decided.where("stays").select("id", "text_hash"), "repeated-rows")
+    if repeated.isEmpty():
+        return kept
+    once = rows.join(broadcast_if_small(repeated), ["id", "text_hash"]).groupBy("id", "text_hash").agg(F.first("row").alias("row"))
+    return kept.unionByName(once.select("row.*"))
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """:func:`assign_copies` of the documents table, starting from an empty index."""
-    index = open_index(spark, scratch_path(spark, "digest-index"))
-    return assign_copies(read_table(spark, tables_dir, "documents"), index)
+    docs = read_table(spark, tables_dir, "documents")
+    return assign_copies(docs, open_index(spark, scratch_path(spark, "digest-index"), docs.count()))
 
 
 EXACT_COPIES_SQL = r"""

@@ -9,13 +9,16 @@ container where the page lacks that path.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_hexdigest
 
 from linework.llm.tables import broadcast_if_small, read_table, save, slices
 
@@ -37,6 +40,14 @@ DROPPED_NAMES = WRAPPER_NAMES | frozenset(
     "cookie-banner cookie-bar cookie-consent cookie-notice consent gdpr related-articles related-posts share-buttons "
     "social-links social-share newsletter-signup pagination pager contentinfo".split()
 )
+# Words that mark such a part wherever they stand in a name, as in "user-comments", unless another says that the
+# part only wraps it or has room for it.
+DROPPED_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertising sponsor sponsored promo comment comments disqus replies sidebar nav navbar "
+    "navigation menu breadcrumb breadcrumbs cookie cookies gdpr consent newsletter signup related recommended share sharing social".split()
+)
+WRAPPER_WORDS = frozenset("has with no without wrap wrapper layout main page content article post entry body".split())
+NAME_PARTS = re.compile(r"[-_]+")
 # Elements whose id names a part of the page; elsewhere, as on headings and sections, it names a topic.
 NAMED_BY_ID = frozenset("div ul ol table td".split())
 CONTAINERS = frozenset("body main article section div td".split())
@@ -56,8 +67,6 @@ CLOSES = {
 }
 # An article element counts as much as this many times its text elsewhere.
 ARTICLE_WEIGHT = 3.0
-# Containers nested deeper than this share the path of the one above.
-DEEPEST = 64
 WHITE_SPACE = re.compile(r"\s+")
 DIGITS = re.compile(r"\d+")
 
@@ -67,7 +76,9 @@ class Element:
     """An element, the blocks that lie inside, and how many letters these have."""
 
     tag: str
+    # The containers around the element and itself, with their classes, as one hash of fixed length.
     path: str
+    depth: int
     unread: bool = False
     first: int = 0
     end: int = 0
@@ -95,6 +106,13 @@ class Page:
     containers: list[Element] = field(default_factory=list)
 
 
+@lru_cache(100_000)
+def _is_dropped(name: str) -> bool:
+    """Whether a class, id or role marks a part that lies around an article."""
+    words = NAME_PARTS.split(name)
+    return name in DROPPED_NAMES or (len(words) > 1 and not DROPPED_WORDS.isdisjoint(words) and WRAPPER_WORDS.isdisjoint(words))
+
+
 def _around(part: Part | None) -> Iterator[Part]:
     """``part`` and the marked parts it lies in."""
     while part:
@@ -110,6 +128,7 @@ class _Reader(HTMLParser):
         self._parts: list[Part] = []
         self._text: list[str] = []
         self._letters = self._linked = self._links = 0
+        self._open_tags: Counter[str] = Counter()
         # Each block with its letters, those in links, and the marked part it lies in.
         self._blocks: list[tuple[str, int, int, Part | None]] = []
 
@@ -127,6 +146,7 @@ class _Reader(HTMLParser):
                 self._end_block()
             element.end = len(self._blocks)
             self._links -= element.tag == "a"
+            self._open_tags[element.tag] -= 1
             self._open.pop()
 
     def _close_implied(self, tag: str) -> None:
@@ -154,15 +174,16 @@ class _Reader(HTMLParser):
         if tag in NAMED_BY_ID and "section" not in classes:
             names.add(named.get("id", "").strip())
         is_main = tag == "main" or "main" in roles
-        marks = frozenset() if is_main or tag in ("html", "body", "article") else DROPPED_NAMES & names
+        marks = frozenset() if is_main or tag in ("html", "body", "article") else {n for n in names if _is_dropped(n)}
         marked = tag in DROPPED or "hidden" in named or bool(marks)
         if tag in BLOCKS or tag in UNREAD or marked:
             self._end_block()
-        above = self._open[-1] if self._open else Element("", "")
-        path = above.path
-        if tag in CONTAINERS and len(self._open) < DEEPEST:
-            path += ">" + DIGITS.sub("", ".".join([tag, *sorted(classes)]))
-        place = (tag, path, above.unread or tag in UNREAD, len(self._blocks))
+        above = self._open[-1] if self._open else Element("", "", 0)
+        path, depth = above.path, above.depth
+        if tag in CONTAINERS:
+            path = xxh3_64_hexdigest(f"{path}>{DIGITS.sub('', '.'.join([tag, *sorted(classes)]))}")
+            depth += 1
+        place = (tag, path, depth, above.unread or tag in UNREAD, len(self._blocks))
         if marked:
             wrapper = (tag == "form" or tag not in DROPPED) and marks <= WRAPPER_NAMES
             element = Part(*place, outer=above.part, wrapper=wrapper)
@@ -174,6 +195,7 @@ class _Reader(HTMLParser):
                 for part in _around(above.part):
                     part.holds_main = True
         self._open.append(element)
+        self._open_tags[tag] += 1
         self._links += tag == "a"
         if tag in CONTAINERS and not element.unread:
             self._containers.append(element)
@@ -182,6 +204,8 @@ class _Reader(HTMLParser):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
+        if not self._open_tags[tag]:
+            return
         for depth in range(len(self._open) - 1, -1, -1):
             if self._open[depth].tag == tag:
                 self._close(depth)
@@ -277,21 +301,24 @@ def best_container(page: Page) -> Element | None:
     filled = [c for c in page.containers if c.letters]
     if not filled:
         return None
-    prose = max(filled, key=lambda c: (prose_score(c), c.path.count(">")))
-    whole = max(filled, key=lambda c: (score(c), c.path.count(">")))
+    prose = max(filled, key=lambda c: (prose_score(c), c.depth))
+    whole = max(filled, key=lambda c: (score(c), c.depth))
     within_article = whole.tag == "article" and whole.first <= prose.first and prose.end <= whole.end
     minor = 2 * (prose.letters - prose.linked) <= whole.letters - whole.linked or 5 * score(prose) < score(whole)
     return whole if within_article or minor else prose
 
 
 def main_text(page: Page, path: str | None) -> str:
-    """The blocks inside the containers at ``path``, else inside the page's best container,
-    one on each line. A page without text in containers is taken whole."""
+    """The blocks inside the containers at ``path``, one on each line.
+
+    Where these hold less than half of the letters of the page's own best container, the page is laid
+    out in another way, and that container is taken instead. A page without text in containers is taken whole.
+    """
+    best = best_container(page)
+    if best is None:
+        return "\n".join(page.blocks)
     chosen = [c for c in page.containers if c.path == path and c.letters]
-    if not chosen:
-        best = best_container(page)
-        if best is None:
-            return "\n".join(page.blocks)
+    if 2 * sum(c.letters for c in chosen) < best.letters:
         chosen = [best]
     lines, reached = [], 0
     for container in chosen:

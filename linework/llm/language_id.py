@@ -33,7 +33,7 @@ GAP = ord(" ")
 def _letters() -> np.ndarray:
     """For each code point its lower-case letter, or a blank for what is not a letter."""
     table = np.full(0x110000, GAP, np.int64)
-    for point in range(0x32000):
+    for point in range(len(table)):
         char = chr(point)
         if char.isalpha():
             table[point] = ord(char.lower()[0])

@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linework.llm.tables import read_table, save
+from linework.llm.tables import read_table, save, whole_row
 
 SEED = 20260101
 # Documents of a leaf that are ordered together when the end of its budget is looked for.
@@ -71,12 +71,16 @@ def leaf_budgets(leaves: DataFrame, depth: int, weights: Mapping[tuple[str, ...]
     The budget is ``share`` of all tokens.
     """
     levels = [f"level{i}" for i in range(depth)]
+    # A node supplies only what lies in leaves that may take something of what the node gets.
+    open_below = [F.lit(True)]
+    for i in range(depth - 1, 0, -1):
+        open_below.insert(0, open_below[0] & (_weight(F.concat_ws("\x1f", *levels[: i + 1]), weights) > 0))
     granted = leaves.agg((F.sum("tokens") * share).alias("granted"))
     for i in range(depth):
         above, here = levels[:i], levels[: i + 1]
         nodes = (
             leaves.groupBy(*here)
-            .agg((F.sum("tokens") * F.lit(float(epochs))).alias("supply"))
+            .agg((F.sum(F.when(open_below[i], F.col("tokens")).otherwise(0)) * F.lit(float(epochs))).alias("supply"))
             .withColumn("name", F.col(here[-1]))
             .withColumn("weight", _weight(F.concat_ws("\x1f", *here), weights))
         )
@@ -86,23 +90,15 @@ def leaf_budgets(leaves: DataFrame, depth: int, weights: Mapping[tuple[str, ...]
     return leaves.join(granted, levels)
 
 
-def mix(
+def _taken(
     docs: DataFrame,
     levels: Sequence[Column],
     weights: Mapping[tuple[str, ...], float],
-    share: float = 1.0,
-    epochs: int = 4,
-    seed: int = SEED,
+    share: float,
+    epochs: int,
+    seed: int,
 ) -> DataFrame:
-    """The rows of ``docs`` that the mixture takes, once for each epoch that takes them.
-
-    ``levels`` are the tree's levels from the root; ``weights`` maps paths of level values to
-    weights relative to their siblings (1 where unstated). Adds a column ``mix`` with the
-    fields ``path``, ``tokens`` and ``epoch`` (from 0). Unknown level values form a leaf of
-    their own. A leaf's last document is taken whole, so a leaf exceeds its budget by less than
-    one document, or one group of rows that repeat an id and text. Empty documents cost
-    nothing and are taken with the epoch that reaches them.
-    """
+    """The columns of :func:`mix`, with those of ``docs`` in one column ``row``."""
     names = [f"level{i}" for i in range(len(levels))]
     path = F.struct(*[F.coalesce(c.cast("string"), F.lit(UNKNOWN)).alias(n) for c, n in zip(levels, names)])
     identity = F.xxhash64("doc_id", "text")
@@ -123,16 +119,36 @@ def mix(
     last = plan.join(_last_places(sized, plan, seed), "path", "left").select("path", "whole", "last")
     last = save(last, "mix-ends")
 
-    row = F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row")
-    placed = docs.select(row, path.alias("path"), identity.alias("identity"), word_count().alias("tokens")).join(last, "path")
+    placed = docs.select(whole_row(docs), path.alias("path"), identity.alias("identity"), word_count().alias("tokens")).join(last, "path")
     place = _place("identity", "whole", seed)
     taken = F.col("whole") + F.when(place <= F.col("last"), 1).otherwise(0)
     picked = placed.withColumn("taken", taken).where("taken > 0")
     return picked.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("taken") - 1))).select(
-        "row.*", F.struct("path", "tokens", "epoch").alias("mix")
+        "row", F.struct("path", "tokens", "epoch").alias("mix")
     )
 
 
+def mix(
+    docs: DataFrame,
+    levels: Sequence[Column],
+    weights: Mapping[tuple[str, ...], float],
+    share: float = 1.0,
+    epochs: int = 4,
+    seed: int = SEED,
+) -> DataFrame:
+    """The rows of ``docs`` that the mixture takes, once for each epoch that takes them.
+
+    ``levels`` are the tree's levels from the root; ``weights`` maps paths of level values to
+    weights relative to their siblings (1 where unstated). Adds a column ``mix`` with the
+    fields ``path``, ``tokens`` and ``epoch`` (from 0), in place of any such column of ``docs``. Unknown level
+    values form a leaf of their own. A leaf's last document is taken whole, so a leaf exceeds its budget by less than
+    one document, or one group of rows that repeat an id and text. Empty documents cost
+    nothing and are taken with the epoch that reaches them.
+    """
+    kept = [F.col(f"row.`{c}`") for c in docs.columns if c.lower() != "mix"]
+    return _taken(docs, levels, weights, share, epochs, seed).select(*kept, "mix")
+
+
 def _place(identity: str, epoch: str, seed: int) -> Column:
     """A document's place in the order of an epoch, from 0 up to 1."""
     return F.shiftrightunsigned(F.xxhash64(F.col(identity), F.col(epoch), F.lit(seed)), 11) / F.lit(float(1 << 53))
@@ -200,4 +216,4 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mix_once(docs: DataFrame, share: float = 0.8) -> DataFrame:
     """The documents of a mixture of ``share`` of all tokens that repeats none of them."""
-    return mix(docs, _levels(), WEIGHTS, share=share, epochs=1).select(*docs.columns)
+    return _taken(docs, _levels(), WEIGHTS, share, 1, SEED).select("row.*")

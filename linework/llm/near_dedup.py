@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linework.llm.tables import broadcast_if_small, read_table, save, slices
+from linework.llm.tables import broadcast_if_small, read_table, save, slices, whole_row
 
 SHINGLE_WORDS = 5
 CIRCLE_BITS = 20
@@ -311,8 +311,8 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
 def drop_near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` without all but one document of each near-duplicate group."""
     dropped = save(_decide(docs, percent).where("NOT kept").select("doc_id", "text_hash").distinct(), "near-copies")
-    hashed = docs.select("*", text_hash())
-    return hashed.join(broadcast_if_small(dropped), ["doc_id", "text_hash"], "left_anti").select(*docs.columns)
+    hashed = docs.select("doc_id", text_hash(), whole_row(docs))
+    return hashed.join(broadcast_if_small(dropped), ["doc_id", "text_hash"], "left_anti").select("row.*")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,7 +30,6 @@ CENTRES = 512
 # Better neighbours that one neighbourhood proposes to each of its nodes.
 PROPOSALS = 6
 POOL = 480
-STEPS = 10
 EXPANDED = 120
 
 
@@ -178,7 +177,7 @@ def search_graph(graph: DataFrame, nodes: DataFrame, starts: DataFrame) -> DataF
                 yield pd.DataFrame({"query": batch["query"], "other": batch["other"], "sim": sims, "followed": False})
 
     pool = save(target.select("query", F.col("query").alias("other"), F.lit(1.0).cast("float").alias("sim"), F.lit(False).alias("followed")), "search-start")
-    for _ in range(STEPS):
+    while True:
         frontier = _best(pool.where("NOT followed"), "query", EXPANDED).select("query", F.col("other").alias("node"))
         frontier = save(frontier, "search-frontier")
         if frontier.isEmpty():

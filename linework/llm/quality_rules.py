@@ -7,6 +7,7 @@ most of them. What remains is compiled into one Spark column expression.
 
 from __future__ import annotations
 
+import math
 import re
 from dataclasses import dataclass
 
@@ -106,17 +107,20 @@ def holds(rule: Rule, values: str) -> Column:
 def learn_rules(labelled: DataFrame) -> RuleModel:
     """Rules and weights from ``(label, statistics)``, a table of bounded size.
 
-    If only one label occurs, the model is a constant that predicts it.
+    If only one label occurs, the model is a constant that predicts it; without any label it
+    gives 0.5. Texts that are all alike make no rules: the model is then the share of label 1.
     """
     counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     if len(counts) < 2:
-        return RuleModel([], {0: -4.0, 1: 4.0}.get(next(iter(counts), 1)))
+        return RuleModel([], {0: -4.0, 1: 4.0}.get(next(iter(counts), None), 0.0))
     rare = min(counts.values())
     balance = F.when(F.col("label") == 1, rare / counts[1]).otherwise(rare / counts[0])
     rows = labelled.select("statistics", F.col("label").cast("double").alias("label"), balance.alias("weight"))
     forest = RandomForestClassifier(featuresCol="features", numTrees=TREES, maxDepth=DEPTH, weightCol="weight", seed=5)
     trees = forest.fit(rows.withColumn("features", array_to_vector("statistics")))
     rules = tree_rules(trees.toDebugString)
+    if not rules:
+        return RuleModel([], math.log(counts[1] / counts[0]))
     met = rows.select("label", array_to_vector(F.array(*[holds(r, "statistics") for r in rules])).alias("features"))
     met = save(met, "rules-met")  # every step of the fit reads it again
     lasso = LogisticRegression(elasticNetParam=1.0, regParam=PENALTY, standardization=False, maxIter=50).fit(met)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.session import scratch_path
@@ -31,6 +31,11 @@ def save(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def whole_row(frame: DataFrame) -> Column:
+    """All columns of ``frame`` as one column ``row``, out of the way of any names that a step adds."""
+    return F.struct(*[frame[f"`{c}`"] for c in frame.columns]).alias("row")
+
+
 def broadcast_if_small(saved: DataFrame, rows: int = SMALL_ROWS) -> DataFrame:
     """``saved``, marked for broadcast if it has at most ``rows`` rows.
 

@@ -33,7 +33,7 @@ WORD = re.compile(r"\w{1,32}")
 # Labelled documents that the counts leave out, about, to weigh the two measures with.
 WEIGHED_ROWS = 4_000
 # N-grams that are sent whole to every task, 12 bytes each; a larger model is joined instead.
-SENT_NGRAMS = 8_000_000
+SENT_NGRAMS = 5_000_000
 CACHED_WORDS = 300_000
 TOXIC_FROM = 0.7
 
@@ -52,7 +52,7 @@ def _count_words(labelled: DataFrame) -> DataFrame:
                 words = Counter()
                 for text in texts:
                     words.update(words_of(text))
-                yield pd.DataFrame({"word": list(words), "label": label, "n": list(words.values())})
+                yield pd.DataFrame({"word": np.array(list(words), object), "label": label, "n": list(words.values())})
 
     counted = labelled.select("label", "text").mapInPandas(count, "word STRING, label INT, n BIGINT")
 
@@ -157,10 +157,14 @@ class SpellingScorer:
             for batch in batches:
                 for length, rows in batch.groupby(batch["ngram"].str.len()):
                     keys = _hashes(_points("".join(rows["ngram"])), length)[::length]
-                    yield pd.DataFrame({"key": keys.view(np.int64), "difference": rows["difference"]})
-
-        table = model.mapInPandas(shorten, "key BIGINT, difference FLOAT").toPandas().sort_values("key")
-        self._keys, self._differences = table["key"].to_numpy(), table["difference"].to_numpy(np.float32)
+                    yield pd.DataFrame({"keys": [keys.tobytes()], "differences": [rows["difference"].to_numpy(np.float32).tobytes()]})
+
+        # A few large values instead of a row for each n-gram keep the driver's memory small.
+        parts = list(model.mapInPandas(shorten, "keys BINARY, differences BINARY").toLocalIterator())
+        keys = np.frombuffer(b"".join(p["keys"] for p in parts), np.int64)
+        order = np.argsort(keys)
+        self._keys = keys[order]
+        self._differences = np.frombuffer(b"".join(p["differences"] for p in parts), np.float32)[order]
         self._known: dict[str, float] = {}
 
     def __getstate__(self) -> dict:
@@ -204,7 +208,7 @@ def _measure_by_join(docs: DataFrame, model: DataFrame, columns: list[str]) -> D
         for batch in slices(batches):
             for row, text in zip(batch["row"], batch["text"]):
                 words = Counter(words_of(text))
-                yield pd.DataFrame({"row": row, "word": list(words), "n": list(words.values())})
+                yield pd.DataFrame({"row": row, "word": np.array(list(words), object), "n": list(words.values())})
 
     held = save(stored.select("row", "text").mapInPandas(split, "row BIGINT, word STRING, n BIGINT"), "toxicity-words")
     parts = held.select("word").distinct().select("word", ngrams().alias("ngram"))

@@ -49,7 +49,7 @@ def empty(spark):
 
 
 def _index(spark):
-    return exact_dedup.open_index(spark, scratch_path(spark, "test-index"), buckets=4)
+    return exact_dedup.open_index(spark, scratch_path(spark, "test-index"))
 
 
 def _best_copies(rows):
@@ -76,7 +76,7 @@ def test_a_digest_index_remembers_earlier_batches(spark, docs):
     index = _index(spark)
     first = exact_dedup.drop_copies(docs.where("doc_id < 20"), index)
     assert first.columns == docs.columns and first.count() == 20
-    rest = exact_dedup.drop_copies(docs, exact_dedup.open_index(spark, index.location, buckets=4))
+    rest = exact_dedup.drop_copies(docs, exact_dedup.open_index(spark, index.location))
     want = {keep for keep, _ in _best_copies(_rows()).values()}
     early = {b for b, (_, _) in _best_copies([r for r in _rows() if r[0] < 20]).items()}
     left = {keep for b, (keep, _) in _best_copies(_rows()).items() if b not in early}
