@@ -25,7 +25,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each text, starting from an empty digest index."""
-    return drop_copies(docs, open_index(spark, scratch_path(spark, "digest-index")))
+    return drop_copies(docs, open_index(spark, scratch_path(spark, "digest-index"), docs.count()))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
