@@ -206,7 +206,7 @@ def pair_report(
         )
     elif group == "first":
         placed = place(counts, [first], [second], int_bucket(second), "_n")
-        separators = counts.select(first).distinct().select(
+        separators = placed.select(first).distinct().select(
             first, F.lit(1).cast("bigint").alias("pos"), F.lit(separator).alias("line")
         )
         rows = expand(

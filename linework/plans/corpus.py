@@ -22,7 +22,7 @@ from linework.plans.common import (
     read_text,
     split_key_value,
 )
-from linework.session import scratch_path
+from linework.session import output_partitions, scratch_path
 from linework.sources import (
     load_lines,
     read_numbered_text,
@@ -76,20 +76,25 @@ def write_inverted_index(
     """Write the frequency-weighted inverted index of ``source`` as
     ``word<TAB>doc:tf;doc:tf;`` lines in ascending byte order of word, replacing any
     earlier output."""
-    index = inverted_index_of(load_lines(spark, source, fmt))
     write_sorted_lines(
-        index,
+        inverted_index_of(load_lines(spark, source, fmt)),
         output,
         F.concat_ws("\t", "word", "postings"),
         ["word"],
         mode="overwrite",
         inputs=[source],
+        arranged=True,
     )
 
 
 def inverted_index_of(lines: DataFrame) -> DataFrame:
-    """``(word, postings)`` with postings rendered as ``doc:tf;`` entries."""
-    return textops.postings_text(textops.term_frequency(documents_of(lines)))
+    """``(word, postings)`` with postings rendered as ``doc:tf;`` entries, range-partitioned by word.
+
+    The short rows of the term frequencies are dealt into word ranges, which serve both to collect
+    a word's documents and to write the index in order: the long posting texts stay where they are built.
+    """
+    terms = textops.term_frequency(documents_of(lines))
+    return textops.postings_text(terms.repartitionByRange(output_partitions(terms.sparkSession), "word"))
 
 
 # -- queries over a folder of tables ---------------------------------------------------

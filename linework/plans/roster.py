@@ -3,7 +3,7 @@ ages, and the average age stored as a cell of a result table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linework.operators import aggregate, roster
@@ -112,3 +112,60 @@ TABLE_AVERAGE_SQL = (
     f"(sum(value) // count(*))::VARCHAR AS value FROM ({SELECT_COMPLETE_ROWS_SQL}) "
     f"HAVING count(*) > 0"
 )
+
+
+# The fields of a student's record and their qualifiers; a name may be written in any case.
+RECORD = {"name": "name", "age": "Age", "grade": "Grade", "email": "Email"}
+
+
+def record_periods(cells: DataFrame) -> DataFrame:
+    """``(row_key, valid_from, valid_to, name, age, grade, email)``: the periods in which a record stayed the same.
+
+    ``cells`` are versions in any order. At any moment a field holds its newest value so far, or
+    NULL before its first. ``valid_to`` is NULL for the last period. Names with the same version are settled by the lowest qualifier.
+    """
+    field = F.coalesce(*[
+        F.when((F.lower("qualifier") if name == "name" else F.col("qualifier")) == qualifier, name)
+        for name, qualifier in RECORD.items()
+    ])
+    live = cells.where("family = 'info' AND value IS NOT NULL").withColumn("field", field).where("field IS NOT NULL")
+    # One row for each moment at which something was written.
+    writes = live.groupBy("row_key", "ts").agg(*[
+        F.min(F.when(F.col("field") == name, F.struct("qualifier", "value")))["value"].alias(name) for name in RECORD
+    ])
+    student = Window.partitionBy("row_key").orderBy("ts")
+    so_far = writes.select("row_key", "ts", *[F.last(name, ignorenulls=True).over(student).alias(name) for name in RECORD])
+    record = F.struct(*RECORD)
+    changed = ~F.coalesce(F.lag(record).over(student).eqNullSafe(record), F.lit(False))
+    periods = so_far.withColumn("changed", changed).where("changed")
+    return periods.select("row_key", F.col("ts").alias("valid_from"), F.lead("ts").over(student).alias("valid_to"), *RECORD)
+
+
+def roster_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`record_periods` of the student table."""
+    return record_periods(_cells(spark, tables_dir))
+
+
+ROSTER_HISTORY_SQL = """
+WITH live AS (SELECT DISTINCT row_key, ts, qualifier, value FROM roster_cells WHERE family = 'info' AND value IS NOT NULL),
+writes AS (
+    SELECT row_key, ts,
+           arg_min(value, qualifier) FILTER (lower(qualifier) = 'name') AS name,
+           max(value) FILTER (qualifier = 'Age') AS age,
+           max(value) FILTER (qualifier = 'Grade') AS grade,
+           max(value) FILTER (qualifier = 'Email') AS email
+    FROM live WHERE lower(qualifier) = 'name' OR qualifier IN ('Age', 'Grade', 'Email') GROUP BY row_key, ts
+),
+so_far AS (
+    SELECT row_key, ts, last_value(name IGNORE NULLS) OVER w AS name, last_value(age IGNORE NULLS) OVER w AS age,
+           last_value(grade IGNORE NULLS) OVER w AS grade, last_value(email IGNORE NULLS) OVER w AS email
+    FROM writes WINDOW w AS (PARTITION BY row_key ORDER BY ts)
+),
+marked AS (
+    SELECT *, lag(ts) OVER w IS NULL OR lag(name) OVER w IS DISTINCT FROM name OR lag(age) OVER w IS DISTINCT FROM age
+              OR lag(grade) OVER w IS DISTINCT FROM grade OR lag(email) OVER w IS DISTINCT FROM email AS changed
+    FROM so_far WINDOW w AS (PARTITION BY row_key ORDER BY ts)
+)
+SELECT row_key, ts AS valid_from, lead(ts) OVER (PARTITION BY row_key ORDER BY ts) AS valid_to, name, age, grade, email
+FROM marked WHERE changed
+"""

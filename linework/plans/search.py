@@ -1,6 +1,6 @@
-"""Jobs that use the corpus index: word searches and the keywords of each document.
+"""Jobs about the words of a corpus: searches, the keywords of each document, and collocations.
 
-Both start from the term frequencies ``(word, doc, tf)``, which are computed once and
+The first two start from the term frequencies ``(word, doc, tf)``, which are computed once and
 stored, so every search and every weight reads the same index.
 """
 
@@ -38,11 +38,20 @@ def search(index: DataFrame, searches: DataFrame, count: int = BEST) -> DataFram
     not matter. ``hits`` adds up the occurrences of the search's words in the document;
     the ``count`` documents with most hits are returned, ties by name. A search without
     words, or whose words share no document, returns nothing.
+
+    Only documents with the rarest word of a search are looked at further, so very common words
+    cost no more than rare ones.
     """
     wanted = searches.distinct().withColumn("words", F.array_distinct(tokens("query")))
     words = wanted.select("query", F.size("words").alias("needed"), F.explode("words").alias("word"))
+    spread = textops.document_frequency(index.join(words.select("word").distinct(), "word", "left_semi"))
+    # A word of no document is the rarest: its search finds nothing.
+    by_rarity = F.struct(F.coalesce("df", F.lit(0)), "word")
+    rarest = words.join(spread, "word", "left").groupBy("query").agg(F.min_by("word", by_rarity).alias("word"))
+    candidates = index.join(rarest, "word").select("query", "doc")
     matches = (
-        index.join(words, "word")
+        candidates.join(words, "query")
+        .join(index, ["word", "doc"])
         .groupBy("query", "doc", "needed")
         .agg(F.sum("tf").alias("hits"), F.count(F.lit(1)).alias("found"))
         .where("found = needed")
@@ -109,3 +118,42 @@ weighted AS (
 SELECT doc, row_number() OVER (PARTITION BY doc ORDER BY weight DESC, word)::BIGINT AS rank, word, tf, weight
 FROM weighted QUALIFY rank <= 10
 """
+
+
+def collocations(lines: DataFrame, least: int = 5) -> DataFrame:
+    """``(first, second, n, lift)``: neighbouring words that stand together more often than chance.
+
+    A pair is a word and the one directly after it on the same line. ``lift`` is its number ``n`` over the
+    number to expect if words followed each other at random; pairs with fewer than ``least``
+    occurrences or a lift of at most 1 are left out. Pairs are counted once, and how often a word
+    comes first or second follows from those counts.
+    """
+    words = lines.select(tokens("line").alias("w")).where("size(w) > 1")
+    length = F.size("w") - 1
+    neighbours = F.arrays_zip(F.slice("w", F.lit(1), length), F.slice("w", F.lit(2), length))
+    checkpoint_root(lines.sparkSession)
+    pairs = words.select(F.inline(neighbours).alias("first", "second")).groupBy("first", "second").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    firsts = pairs.groupBy("first").agg(F.sum("n").alias("as_first"))
+    seconds = pairs.groupBy("second").agg(F.sum("n").alias("as_second"))
+    total = pairs.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()["n"]
+    lift = F.col("n").cast("double") * total / (F.col("as_first").cast("double") * F.col("as_second"))
+    frequent = pairs.where(F.col("n") >= least).join(firsts, "first").join(seconds, "second")
+    return frequent.select("first", "second", "n", lift.alias("lift")).where("lift > 1")
+
+
+def word_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`collocations` of the corpus table."""
+    return collocations(line_table(spark, tables_dir, CORPUS))
+
+
+WORD_COLLOCATIONS_SQL = f"""
+WITH lines AS (SELECT {SQL_TOKENS} AS w FROM corpus_lines),
+pairs AS (SELECT unnest(w[:-2]) AS first, unnest(w[2:]) AS second FROM lines WHERE len(w) > 1),
+counted AS (SELECT first, second, count(*)::BIGINT AS n FROM pairs GROUP BY ALL),
+weighed AS (
+    SELECT first, second, n, n::DOUBLE * sum(n) OVER () / (
+        (sum(n) OVER (PARTITION BY first))::DOUBLE * sum(n) OVER (PARTITION BY second)
+    ) AS lift FROM counted
+)
+SELECT first, second, n, lift FROM weighed WHERE n >= 5 AND lift > 1
+"""

@@ -8,6 +8,7 @@ such setting gets a private temporary folder, created once per session.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -67,6 +68,30 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hadoop_path)] if fs.exists(hadoop_path) else []
 
 
+def encoded_path(spark: SparkSession, path: str) -> str:
+    """``path`` without scheme and host, percent-encoded as in the paths that Spark reports of files."""
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(full_path(spark, path)).toUri().getRawPath().rstrip("/")
+
+
+def files_ending_in(spark: SparkSession, folder: str, ending: str) -> list[str]:
+    """Paths, below ``folder``, of the files at any depth whose name ends in ``ending``.
+
+    Each level of folders is listed on the file system's side; only matches come back.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(full_path(spark, folder))
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root) or not fs.getFileStatus(root).isDirectory():
+        return []
+    base = root.toUri().getPath().rstrip("/")
+    level, found = re.sub(r"([\\{}\[\]*?])", r"\\\1", root.toString().rstrip("/")), []
+    while len(fs.globStatus(jvm.org.apache.hadoop.fs.Path(level + "/*")) or []):
+        matches = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{level}/*{ending}")) or []
+        found += [m.getPath().toUri().getPath()[len(base) + 1 :] for m in matches if m.isFile()]
+        level += "/*"
+    return found
+
+
 def full_path(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and host, as the session's file systems resolve it."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

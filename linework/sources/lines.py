@@ -2,16 +2,19 @@
 
 A line table holds one row per line of a text file: ``line_id``, ``path``, ``offset``
 and ``line``. A text directory is read with Spark's line reader, which ends a line at
-LF, CR or CRLF, keeps empty lines and skips files whose names start with ``_`` or ``.``.
+LF, CR or CRLF and keeps empty lines. Files and folders whose names start with ``_`` or ``.``
+are hidden, with all that such a folder holds; every other file is read, whatever its name.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linework.functions import decoded_file_name
-from linework.session import checkpoint_root
+from linework.session import checkpoint_root, encoded_path, files_ending_in
 
 LINE_TABLE_SCHEMA = "line_id BIGINT, path STRING, offset BIGINT, line STRING"
 
@@ -29,13 +32,37 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# Names that Spark leaves out of any listing, as they mark unfinished copies on some file systems.
+SKIPPED_ENDING = "._COPYING_"
+# A path below the root in which a file or folder has a name that starts with ``_`` or ``.``.
+HIDDEN_PATTERN = "(^|/)[_.]"
+
+
 def _read_text_tree(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("recursiveFileLookup", "true").text(path)
+    """``(doc, line)`` of every visible file under ``path``.
+
+    Spark's own listing reads names that start with ``_`` and hold a ``=``, so the rule is applied
+    to the paths that it reports.
+    """
+    root = encoded_path(spark, path)
+    file_path = F.regexp_replace("_metadata.file_path", "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    below = F.when(F.startswith(file_path, F.lit(root + "/")), F.substr(file_path, F.lit(len(root) + 2)))
+    visible = ~F.coalesce(below, F.col("_metadata.file_name")).rlike(HIDDEN_PATTERN)
+    lines = spark.read.option("recursiveFileLookup", "true").text(path).where(visible).select(
+        decoded_file_name(F.col("_metadata.file_name")).alias("doc"), F.col("value").alias("line")
+    )
+    # Hadoop's line reader has no such exception and ends lines in the same way. These files are rare, so each is read by itself.
+    for name in files_ending_in(spark, path, SKIPPED_ENDING):
+        if not re.search(HIDDEN_PATTERN, name):
+            rows = spark.sparkContext.textFile(f"{path.rstrip('/')}/{name}").map(lambda line: (line,))
+            copied = spark.createDataFrame(rows, "line STRING")
+            lines = lines.unionByName(copied.select(F.lit(name.rsplit("/", 1)[-1]).alias("doc"), "line"))
+    return lines
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row ``(line)`` per line of every visible file under ``path``, at any depth."""
-    return _read_text_tree(spark, path).select(F.col("value").alias("line"))
+    return _read_text_tree(spark, path).select("line")
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -43,10 +70,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
     ``doc`` is the file's name, exactly as written: spaces, ``+`` and accents are kept.
     """
-    return _read_text_tree(spark, path).select(
-        decoded_file_name(F.col("_metadata.file_name")).alias("doc"),
-        F.col("value").alias("line"),
-    )
+    return _read_text_tree(spark, path)
 
 
 def load_lines(spark: SparkSession, path: str, fmt: str = "auto") -> DataFrame:

@@ -89,20 +89,23 @@ def write_sorted_lines(
     mode: str = "overwrite",
     inputs: Sequence[str] = (),
     parts: int | None = None,
+    arranged: bool = False,
 ) -> None:
     """Write one line per row in ascending ``order_by`` order, over several part files.
 
     The rows are range-partitioned on the sort keys into ``parts`` partitions (the
     session's shuffle partitions by default), so each part file is sorted and the name
     order of the part files continues the key order. A fixed partition count keeps
-    adaptive execution from merging them.
+    adaptive execution from merging them. ``arranged`` rows are range-partitioned on the first
+    sort key already and are only sorted within their partitions.
     """
     if parts is None:
         parts = output_partitions(df.sparkSession)
     if not 1 <= parts <= MAX_SORTED_PARTS:
         raise ValueError(f"parts must be from 1 to {MAX_SORTED_PARTS}, not {parts}")
     col = F.col(line) if isinstance(line, str) else line
-    ordered = df.repartitionByRange(parts, *order_by).sortWithinPartitions(*order_by)
+    ranged = df if arranged else df.repartitionByRange(parts, *order_by)
+    ordered = ranged.sortWithinPartitions(*order_by)
     check_no_overlap(path, inputs)
     if mode not in ("error", "overwrite"):
         raise ValueError(f"unsupported write mode {mode!r}")

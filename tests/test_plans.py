@@ -9,6 +9,7 @@ import re
 
 import pytest
 
+from linework.operators import ordering, parse
 from linework.plans import access, code, corpus, numbers, pairs, roster, scores
 
 LAZY_JOBS = [
@@ -107,3 +108,15 @@ def test_pair_parsers_use_no_lambdas(spark, sf001, job):
 def test_positions_expand_stored_counts_once(spark, sf001, job):
     # The text was read when the counts were stored; only they are read after that.
     assert "Scan parquet" not in _plan(job(spark, sf001))
+
+
+def test_report_by_first_reads_its_lines_once(spark, sf001):
+    lines = pairs.line_table(spark, sf001, pairs.PAIRS)
+    report = ordering.pair_report(parse.parse_first_pair(lines, keep=()), group="first")
+    assert "Scan parquet" not in _plan(report)
+
+
+def test_posting_texts_are_not_shuffled(spark, sf001):
+    index = corpus.inverted_index_of(corpus.line_table(spark, sf001, corpus.CORPUS)).sortWithinPartitions("word")
+    exchanges = re.findall(r"Arguments: (\w+partitioning)\(", _plan(index))
+    assert sorted(exchanges) == ["hashpartitioning", "rangepartitioning"]

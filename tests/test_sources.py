@@ -160,3 +160,14 @@ def test_overlaps_are_found_however_a_path_is_written(spark, output):
     with pytest.raises(ValueError):
         sources.check_no_overlap(output, ["file:///data/in"])
     sources.check_no_overlap("/data/input", ["file:///data/in"])
+
+
+def test_only_names_with_a_leading_mark_are_hidden(spark, workdir):
+    seen = ["x._COPYING_", "lang=en/a b%20+.txt", "sub/y._COPYING_", "é.txt"]
+    hidden = ["_a=b.txt", "_old=1/in.txt", ".h", "sub/_metadata", ".cache/z._COPYING_", "lang=en/_x/q.txt"]
+    for name in seen + hidden:
+        _write(f"{workdir}/{name}", f"{name}\r\nx\rlast")
+    rows = read_documents(spark, workdir).collect()
+    assert sorted(r["line"] for r in rows if r["line"] not in ("x", "last")) == sorted(seen)
+    assert sorted({r["doc"] for r in rows}) == sorted(n.rsplit("/", 1)[-1] for n in seen)
+    assert read_lines(spark, workdir).count() == 3 * len(seen)
