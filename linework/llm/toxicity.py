@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linework.llm.language_id import held_out
-from linework.llm.tables import read_table, save, slices
+from linework.llm.tables import broadcast_if_small, read_table, save, slices
 
 # Letters of the longest n-gram: a context and the letter after it.
 ORDER = 6
@@ -248,7 +248,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, sent: int = SENT_NGRAMS
     the id, which weigh the two measures. Texts without words are scored too. If only one label
     occurs, every document gets that label's score, 0 or 1; with no labels at all it is 0.
     """
-    labelled = save(labelled.where("label IN (0, 1)").select("doc_id", "text", F.col("label").cast("int").alias("label")), "toxicity-labels")
+    labelled = labelled.where("label IN (0, 1)").select("doc_id", "text", F.col("label").cast("int").alias("label"))
     counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     columns = [c for c in docs.columns if c != "text"]
     if len(counts) < 2:
@@ -286,5 +286,7 @@ def _weigh(rows: DataFrame, measures: str) -> Column:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The toxicity of every document: ``(doc_id, held_out, score, predicted)``."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, tables_dir, "labels").where(~held_out()).select("doc_id", F.col("toxic").alias("label"))
+    labels = read_table(spark, tables_dir, "labels").where(~held_out()).where("toxic IN (0, 1)")
+    # Sent to the texts where they lie, up to a checked size; only beyond it are texts shuffled.
+    labels = broadcast_if_small(save(labels.select("doc_id", F.col("toxic").alias("label")), "toxicity-labels"))
     return score_toxicity(docs.select("doc_id", held_out().alias("held_out"), "text"), docs.join(labels, "doc_id"))
