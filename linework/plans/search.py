@@ -25,7 +25,8 @@ def stored_index(docs: DataFrame) -> DataFrame:
     return textops.term_frequency(docs).checkpoint()
 
 
-def _best(rows: DataFrame, per: str, order: list, count: int) -> DataFrame:
+def best_rows(rows: DataFrame, per: str, order: list, count: int) -> DataFrame:
+    """The first ``count`` rows of each value of ``per`` by ``order``, numbered from 1 in ``rank``."""
     window = Window.partitionBy(per).orderBy(*order)
     ranked = rows.withColumn("rank", F.row_number().over(window).cast("bigint"))
     return ranked.where(F.col("rank") <= count)
@@ -56,7 +57,7 @@ def search(index: DataFrame, searches: DataFrame, count: int = BEST) -> DataFram
         .agg(F.sum("tf").alias("hits"), F.count(F.lit(1)).alias("found"))
         .where("found = needed")
     )
-    return _best(matches, "query", [F.desc("hits"), "doc"], count).select("query", "rank", "doc", "hits")
+    return best_rows(matches, "query", [F.desc("hits"), "doc"], count).select("query", "rank", "doc", "hits")
 
 
 def keywords(index: DataFrame, count: int = BEST) -> DataFrame:
@@ -69,7 +70,7 @@ def keywords(index: DataFrame, count: int = BEST) -> DataFrame:
     documents = index.select("doc").distinct().count()
     weight = F.round(F.col("tf") * F.log(F.lit(float(documents)) / F.col("df")), 6)
     weighted = index.join(textops.document_frequency(index), "word").withColumn("weight", weight)
-    return _best(weighted, "doc", [F.desc("weight"), "word"], count).select("doc", "rank", "word", "tf", "weight")
+    return best_rows(weighted, "doc", [F.desc("weight"), "word"], count).select("doc", "rank", "word", "tf", "weight")
 
 
 def repeated_lines(docs: DataFrame, share: int = 100) -> DataFrame:
