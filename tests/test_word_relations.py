@@ -66,6 +66,20 @@ def test_similar_documents_equal_a_comparison_of_all(spark, monkeypatch):
     assert similarity.most_similar(search.stored_index(docs.limit(0))).count() == 0
 
 
+def test_documents_compared_in_blocks_equal_a_comparison_of_all(spark, monkeypatch):
+    # Every document is compared in small blocks, and no pair of documents is shuffled.
+    monkeypatch.setattr(similarity, "SHARED", 0)
+    monkeypatch.setattr(similarity, "BLOCK_DOCUMENTS", 15)
+    # Made-up documents: common and rare words, copies whose names decide, and empty ones.
+    draw = random.Random(9)
+    texts = {f"d{i}": " ".join(["all"] + draw.choices("abcdefgh", k=6) + [f"t{i % 12}", f"r{i % 30}", f"o{i}"]) for i in range(70)}
+    texts |= {f"{c}opy": texts["d3"] for c in "cüz😀"} | {"lone": "all nothing", "plain": "all", "empty": " "}
+    index = search.stored_index(spark.createDataFrame(list(texts.items()), "doc string, line string"))
+    found = similarity.most_similar(index, 3)
+    assert sorted(tuple(r) for r in found.collect()) == _most_similar(texts, 3)
+    assert "CartesianProduct" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def _edits(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
