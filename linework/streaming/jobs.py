@@ -13,9 +13,10 @@ outputs use the file sink, whose commit log makes each file visible exactly once
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Sequence
+from decimal import Decimal
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -333,12 +334,13 @@ def read_identifier_count(spark: SparkSession, table: str) -> DataFrame:
 
 # -- average age as a cell -------------------------------------------------------------------
 
-_CONTRIBUTION_SCHEMA = "row_key STRING, d_sum BIGINT, d_count BIGINT"
+_CONTRIBUTION_SCHEMA = "d_sum DECIMAL(38,0), d_count BIGINT"
 # Running sums of ages are exact whatever the number of students.
 _TOTAL_TYPE = "decimal(38,0)"
-_STUDENT_STATE_SCHEMA = (
-    "has_name BOOLEAN, age_ts BIGINT, age_text STRING, age INT, c_sum BIGINT, c_count BIGINT"
-)
+# Students share a state with others of their hash: each state costs a call of Python in a micro-batch.
+# A checkpoint keeps the number that it began with, so it must not change.
+_STUDENT_GROUPS = 4096
+_STUDENT_STATE_SCHEMA = "students STRING"
 
 
 def start_table_average(
@@ -351,8 +353,8 @@ def start_table_average(
 ) -> StreamingQuery:
     """Keep the average-age cell of cell table ``table`` current as cell writes arrive.
 
-    Each student's newest name and ``Age`` versions live in the state store, keyed by
-    row key; a micro-batch emits only the change of each touched student's
+    Whether each student has a name, and the newest ``Age`` version, live in the state store,
+    in groups of students; a micro-batch emits only the change of each touched group's
     contribution. The running sums of those changes go to ``totals``: one row per
     batch, computed from the row of the batch before, so a batch reads one small file
     however long the stream has run. The result table is rewritten with the average
@@ -363,6 +365,7 @@ def start_table_average(
         & F.col("value").isNotNull()
         & (is_name_qualifier("qualifier") | (F.col("qualifier") == AGE))
     ).select(
+        F.pmod(F.xxhash64("row_key"), F.lit(_STUDENT_GROUPS)).alias("students"),
         "row_key",
         (F.col("qualifier") != AGE).alias("is_name"),
         "ts",
@@ -375,30 +378,29 @@ def start_table_average(
     def student_changes(
         key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        """Fold one student's new cell versions into its state and emit the change of its
-        contribution (age and 1 when it qualifies, else nothing) to the global sums."""
-        if state.exists:
-            has_name, age_ts, age_text, age, c_sum, c_count = state.get
-        else:
-            has_name, age_ts, age_text, age, c_sum, c_count = False, None, None, None, 0, 0
+        """Fold new cell versions into the state of a group of students and emit the change of
+        its contribution (age and 1 for each student that qualifies) to the global sums."""
+        # By row key: whether there is a name, and version, text and number of the newest age.
+        students = {k: v for k, *v in json.loads(state.get[0])} if state.exists else {}
+        d_sum = d_count = 0
         for pdf in batches:
-            # Plain arrays: indexing a small DataFrame costs more than the fold itself.
-            is_name = pdf["is_name"].to_numpy(dtype=bool)
-            has_name = has_name or bool(is_name.any())
-            ts, text, parsed = (pdf[c].to_numpy() for c in ("ts", "value", "age"))
-            for j in np.flatnonzero(~is_name):
-                if age_ts is None or (ts[j], text[j]) > (age_ts, age_text):
-                    age_ts, age_text = int(ts[j]), text[j]
-                    age = None if pd.isna(parsed[j]) else int(parsed[j])
-        qualifies = bool(has_name) and age is not None
-        n_sum, n_count = (age, 1) if qualifies else (0, 0)
-        state.update((has_name, age_ts, age_text, age, n_sum, n_count))
-        if (n_sum, n_count) != (c_sum, c_count):
-            yield pd.DataFrame(
-                {"row_key": [key[0]], "d_sum": [n_sum - c_sum], "d_count": [n_count - c_count]}
-            )
-
-    changes = relevant.groupBy("row_key").applyInPandasWithState(
+            ages = pdf["age"].astype("Int64").astype(object).where(pdf["age"].notna(), None)
+            for row_key, is_name, ts, text, age in zip(pdf["row_key"], pdf["is_name"], pdf["ts"], pdf["value"], ages):
+                named, age_ts, age_text, old = students.get(row_key, (False, None, None, None))
+                before = old if named else None
+                if is_name:
+                    named = True
+                elif age_ts is None or (ts, text) > (age_ts, age_text):
+                    age_ts, age_text, old = int(ts), text, None if age is None else int(age)
+                students[row_key] = (named, age_ts, age_text, old)
+                after = old if named else None
+                d_sum += (after or 0) - (before or 0)
+                d_count += (after is not None) - (before is not None)
+        state.update((json.dumps([(k, *v) for k, v in students.items()]),))
+        if d_sum or d_count:
+            yield pd.DataFrame({"d_sum": [Decimal(d_sum)], "d_count": [d_count]})
+
+    changes = relevant.groupBy("students").applyInPandasWithState(
         student_changes,
         _CONTRIBUTION_SCHEMA,
         _STUDENT_STATE_SCHEMA,

@@ -116,6 +116,21 @@ def test_table_average_stream_removes_and_rewrites_cell(spark, workdir):
     assert running == {0: (0, 0), 1: (40, 1), 2: (61, 2), 3: (61, 2), 4: (0, 0)}
 
 
+def test_table_average_keeps_many_students_in_few_states(spark, workdir, monkeypatch):
+    monkeypatch.setattr(jobs, "_STUDENT_GROUPS", 4)
+    source, table, totals, ck = (f"{workdir}/{n}" for n in ("src", "table", "totals", "ck"))
+    # Made-up students; half of them get a newer age in a second run, and one has no key.
+    first = [(k, "info", q, 1, v) for i in range(60) for k in [f"s{i}" if i else None] for q, v in [("name", "x"), ("Age", str(i))]]
+    second = [(k, "info", "Age", 2, "100") for k in [None, *(f"s{i}" for i in range(1, 30))]]
+    for i, (rows, want) in enumerate([(first, 29), (second, (30 * 100 + sum(range(30, 60))) // 60)]):
+        spark.createDataFrame(rows, CELLS).write.mode("append").parquet(source)
+        stream = jobs.read_stream(spark, source, jobs.CELL_STREAM_SCHEMA)
+        query = jobs.start_table_average(stream, table, totals, ck, available_now=True)
+        query.awaitTermination()
+        assert [r.value for r in jobs.read_table_average(spark, table).collect()] == [str(want)], i
+        assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 4
+
+
 def test_readers_work_before_the_first_batch(spark, workdir):
     source = f"{workdir}/src"
     os.makedirs(source)
