@@ -35,6 +35,26 @@ def test_phrases_cross_lines_but_not_texts(spark, monkeypatch):
     assert phrases.find_phrases(phrases.positional_index(table.limit(0)), wanted).count() == 0
 
 
+def test_phrases_of_every_length_across_pieces(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "PIECE", 16)
+    # Made-up texts of few words, so that phrases overlap and cross pieces and lines.
+    draw = random.Random(3)
+    texts = {f"t{i}": draw.choices("ab", k=90) + list("abcdefghijklmnopqrstuvwxyz") for i in range(3)}
+    lines = [(p, i, i, " ".join(w[i : i + 5])) for p, w in texts.items() for i in range(0, len(w), 5)]
+    index = phrases.positional_index(spark.createDataFrame(lines, "path string, offset long, line_id long, line string"))
+    # The index holds a text once, apart from the few words by which its pieces overlap.
+    assert index.count() == 3 * 8
+    asked = {" ".join(texts["t1"][i : i + n]) for n in range(1, 40) for i in (0, 13, 70)}
+    expected = set()
+    for phrase in asked:
+        n = len(phrase.split())
+        for path, words in texts.items():
+            hits = sum(" ".join(words[i : i + n]) == phrase for i in range(len(words) - n + 1))
+            expected |= {(phrase, path, hits)} if hits else set()
+    found = phrases.find_phrases(index, spark.createDataFrame([(p,) for p in asked], "phrase string"))
+    assert {tuple(r) for r in found.collect()} == expected
+
+
 def _most_similar(texts: dict[str, str], count: int) -> list[tuple]:
     """Every pair of documents compared."""
     counts = {d: Counter(t.split()) for d, t in texts.items() if t.split()}
